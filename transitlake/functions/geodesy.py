@@ -25,9 +25,9 @@ WGS84_F = 1.0 / 298.257223563
 WGS84_B = WGS84_A * (1.0 - WGS84_F)
 WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 
-# Vincenty converges linearly with a factor of about f, so six iterations
+# Vincenty converges linearly with a factor of about f, so five iterations
 # leave an error far below a millimetre for any non-antipodal pair.
-VINCENTY_ITERATIONS = 6
+VINCENTY_ITERATIONS = 5
 
 
 def _wrapped_delta_lon(lon1: Column, lon2: Column) -> Column:
@@ -41,76 +41,61 @@ def with_geodesic_m(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
     """Add ``out``: the geodesic distance in metres between two points.
 
     Coincident points give 0. Nearly antipodal points, where the method does
-    not converge, still give a finite value after the fixed iterations.
+    not converge, still give a finite value after the fixed iterations. Each
+    iteration is two projections: the spherical terms of the current lambda,
+    then the next lambda from them.
     """
     f = WGS84_F
     t = "__vx_"  # prefix of the working columns, dropped at the end
-    cols = [c for c in df.columns]
-    d = df.select(
-        *cols,
-        _wrapped_delta_lon(F.col(lon1), F.col(lon2)).alias(t + "L"),
-        F.atan((1 - f) * F.tan(F.radians(F.col(lat1)))).alias(t + "U1"),
-        F.atan((1 - f) * F.tan(F.radians(F.col(lat2)))).alias(t + "U2"),
-    )
-    d = d.select(
-        *cols, t + "L",
-        F.sin(t + "U1").alias(t + "sU1"), F.cos(t + "U1").alias(t + "cU1"),
-        F.sin(t + "U2").alias(t + "sU2"), F.cos(t + "U2").alias(t + "cU2"),
-        F.col(t + "L").alias(t + "lam"),
-    )
-    base = cols + [t + n for n in ("L", "sU1", "cU1", "sU2", "cU2")]
+    cols = list(df.columns)
 
     def c(n: str) -> Column:
         return F.col(t + n)
 
-    def sigma_terms(frame: DataFrame) -> DataFrame:
-        sin_lam, cos_lam = F.sin(c("lam")), F.cos(c("lam"))
-        frame = frame.select(
-            *base, t + "lam",
-            F.sqrt(F.pow(c("cU2") * sin_lam, 2)
-                   + F.pow(c("cU1") * c("sU2") - c("sU1") * c("cU2") * cos_lam, 2)).alias(t + "sS"),
-            (c("sU1") * c("sU2") + c("cU1") * c("cU2") * cos_lam).alias(t + "cS"),
-            (c("cU1") * c("cU2") * sin_lam).alias(t + "num"),
-        )
-        frame = frame.select(
-            *base, t + "lam", t + "sS", t + "cS",
-            F.atan2(c("sS"), c("cS")).alias(t + "S"),
-            F.when(c("sS") == 0, F.lit(0.0)).otherwise(c("num") / c("sS")).alias(t + "sA"),
-        )
+    u1 = F.atan((1 - f) * F.tan(F.radians(F.col(lat1))))
+    u2 = F.atan((1 - f) * F.tan(F.radians(F.col(lat2))))
+    d = df.select(*cols, _wrapped_delta_lon(F.col(lon1), F.col(lon2)).alias(t + "L"),
+                  F.sin(u1).alias(t + "sU1"), F.cos(u1).alias(t + "cU1"),
+                  F.sin(u2).alias(t + "sU2"), F.cos(u2).alias(t + "cU2"))
+    base = cols + [t + n for n in ("L", "sU1", "cU1", "sU2", "cU2")]
+    lam = c("L")
+
+    def terms(frame: DataFrame, lam_col: Column) -> DataFrame:
+        """sin and cos of sigma, sigma, sin(alpha), cos^2(alpha), cos(2 sigma_m)."""
+        sl, cl = F.sin(lam_col), F.cos(lam_col)
         frame = frame.select(
-            *base, t + "lam", t + "sS", t + "cS", t + "S",
-            (1 - c("sA") * c("sA")).alias(t + "c2A"), t + "sA",
-        )
+            *base,
+            F.sqrt(F.pow(c("cU2") * sl, 2)
+                   + F.pow(c("cU1") * c("sU2") - c("sU1") * c("cU2") * cl, 2)).alias(t + "sS"),
+            (c("sU1") * c("sU2") + c("cU1") * c("cU2") * cl).alias(t + "cS"),
+            (c("cU1") * c("cU2") * sl).alias(t + "num"))
+        s_a = F.when(c("sS") == 0, F.lit(0.0)).otherwise(c("num") / c("sS"))
         return frame.select(
-            *base, t + "lam", t + "sS", t + "cS", t + "S", t + "c2A", t + "sA",
-            F.when(c("c2A") == 0, F.lit(0.0))
-            .otherwise(c("cS") - 2 * c("sU1") * c("sU2") / c("c2A")).alias(t + "c2M"),
-        )
+            *base, t + "sS", t + "cS", F.atan2(c("sS"), c("cS")).alias(t + "S"), s_a.alias(t + "sA"),
+            (1 - s_a * s_a).alias(t + "c2A"))
+
+    def cos2m() -> Column:
+        return F.when(c("c2A") == 0, F.lit(0.0)).otherwise(c("cS") - 2 * c("sU1") * c("sU2") / c("c2A"))
 
     for _ in range(VINCENTY_ITERATIONS):
-        d = sigma_terms(d)
+        d = terms(d, lam)
         cc = (f / 16) * c("c2A") * (4 + f * (4 - 3 * c("c2A")))
-        d = d.select(*base, t + "c2A", t + "sA", t + "S", t + "sS", t + "cS", t + "c2M",
-                     cc.alias(t + "C"))
-        d = d.select(
-            *base,
-            (c("L") + (1 - c("C")) * f * c("sA")
-             * (c("S") + c("C") * c("sS")
-                * (c("c2M") + c("C") * c("cS") * (-1 + 2 * c("c2M") * c("c2M"))))).alias(t + "lam"),
-        )
-
-    d = sigma_terms(d)
-    u2 = c("c2A") * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    d = d.select(*base, t + "S", t + "sS", t + "cS", t + "c2M", u2.alias(t + "u2"))
-    big_a = 1 + c("u2") / 16384 * (4096 + c("u2") * (-768 + c("u2") * (320 - 175 * c("u2"))))
-    big_b = c("u2") / 1024 * (256 + c("u2") * (-128 + c("u2") * (74 - 47 * c("u2"))))
-    d = d.select(*base, t + "S", t + "sS", t + "cS", t + "c2M",
-                 big_a.alias(t + "A"), big_b.alias(t + "B"))
-    delta_sigma = c("B") * c("sS") * (
-        c("c2M") + c("B") / 4 * (
-            c("cS") * (-1 + 2 * c("c2M") * c("c2M"))
-            - c("B") / 6 * c("c2M") * (-3 + 4 * c("sS") * c("sS")) * (-3 + 4 * c("c2M") * c("c2M"))))
-    dist = F.when(c("sS") == 0, F.lit(0.0)).otherwise(WGS84_B * c("A") * (c("S") - delta_sigma))
+        m = cos2m()
+        d = d.select(*base, (c("L") + (1 - cc) * f * c("sA")
+                             * (c("S") + cc * c("sS") * (m + cc * c("cS") * (-1 + 2 * m * m)))).alias(t + "lam"))
+        lam = c("lam")
+
+    d = terms(d, lam)
+    d = d.select(*cols, t + "S", t + "sS", t + "cS", cos2m().alias(t + "c2M"),
+                 (c("c2A") * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)).alias(t + "u2"))
+    u = c("u2")
+    big_a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
+    big_b = u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
+    m = c("c2M")
+    delta_sigma = big_b * c("sS") * (
+        m + big_b / 4 * (c("cS") * (-1 + 2 * m * m)
+                         - big_b / 6 * m * (-3 + 4 * c("sS") * c("sS")) * (-3 + 4 * m * m)))
+    dist = F.when(c("sS") == 0, F.lit(0.0)).otherwise(WGS84_B * big_a * (c("S") - delta_sigma))
     return d.select(*cols, dist.alias(out))
 
 

@@ -53,7 +53,7 @@ def as_double(c: Column | str) -> Column:
 def as_date(c: Column | str) -> Column:
     """Eight digits forming a real ``yyyyMMdd`` date, else NULL."""
     s = stripped(c)
-    return F.when(s.rlike(EIGHT_DIGITS), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(EIGHT_DIGITS), F.try_to_date(s, "yyyyMMdd"))
 
 
 def is_missing(c: Column | str) -> Column:

@@ -28,3 +28,11 @@ def route_type_dim(spark: SparkSession, extra: list[tuple[int, str, str]] | None
     """
     rows = list(ROUTE_TYPES) + list(extra or [])
     return spark.createDataFrame(rows, MODE_SCHEMA)
+
+
+# Two codes of the extended route-type list, for reports that keep them:
+# 700 is a bus service and 109 a suburban railway.
+EXTENDED_ROUTE_TYPES: list[tuple[int, str, str]] = [
+    (700, "Bus Service", "Extended bus code"),
+    (109, "Suburban Railway", "Extended rail code"),
+]

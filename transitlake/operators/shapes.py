@@ -40,8 +40,11 @@ def shape_points(shapes: DataFrame) -> DataFrame:
     collapse to one row; two vertices sharing a sequence number both stay.
     """
     p = _parsed(shapes)
+    # Hash-partitioned by shape once: the de-duplication, the drawing-order
+    # window and the per-shape counts downstream all reuse this shuffle.
     return (p.where(_is_valid_vertex(p))
             .select("feed_id", "shape_id", "seq", "lon", "lat")
+            .repartition(*SHAPE_KEY)
             .distinct())
 
 

@@ -7,7 +7,7 @@ reuses the identical shuffles). Nothing is computed until an action runs.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from transitlake.operators import reports as R
 from transitlake.operators import routes as RT
 from transitlake.operators import shapes as S
 from transitlake.operators.dims import route_type_dim
+from transitlake.operators.layers import stop_points
 from transitlake.tables import FeedTables, load_tables
 
 
@@ -104,6 +105,17 @@ class FeedSet:
     def as_multilinestring(self) -> DataFrame:
         return N.as_multilinestring(self.spatial_routes, self.route_line_union)
 
+    @cached_property
+    def stop_points(self) -> DataFrame:
+        return stop_points(self.tables.stops)
+
+    @cached_property
+    def report_feeds(self) -> DataFrame:
+        """Feeds that get report files: every feed present in the report inputs."""
+        t = self.tables
+        ids = [df.select("feed_id") for df in (t.routes, t.trips, t.stop_times, t.shapes)]
+        return reduce(DataFrame.union, ids).distinct()
+
     # --- calls ----------------------------------------------------------
     @cached_property
     def calls(self) -> DataFrame:

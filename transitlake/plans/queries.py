@@ -142,3 +142,207 @@ def route_stops_with_length(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_spacing(spark: SparkSession, root: str) -> DataFrame:
     return _fs(spark, root).stop_spacing
+
+
+# --- sources ------------------------------------------------------------
+def _feeds(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/feeds.parquet")
+
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from transitlake.tables import FEED_TABLES
+    return {t: spark.read.parquet(f"{root}/{t}.parquet") for t in FEED_TABLES}
+
+
+def unpack_feeds(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sources.manifest import unpack_feeds as f
+    return f(_feeds(spark, root))
+
+
+def require_tables(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sources.manifest import require_tables as f
+    return f(_feeds(spark, root))
+
+
+def read_feed_tables(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sources.profile import table_row_counts
+    return table_row_counts(_raw_tables(spark, root))
+
+
+def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sources.profile import infer_column_types as f
+    return f(_raw_tables(spark, root))
+
+
+def typed_column_check(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sources.profile import typed_column_check as f
+    return f(_raw_tables(spark, root))
+
+
+# --- layers and audits --------------------------------------------------
+def stop_points(spark: SparkSession, root: str) -> DataFrame:
+    return _fs(spark, root).stop_points
+
+
+def check_geometry(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.layers import check_geometry as f
+    fs = _fs(spark, root)
+    return f(fs.spatial_routes, fs.stop_points)
+
+
+def route_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.audit import route_coverage_audit as f
+    fs = _fs(spark, root)
+    return f(fs.tables.routes, fs.tables.trips, fs.spatial_routes, fs.routes_with_type)
+
+
+def route_type_values(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.audit import route_type_values as f
+    return f(_fs(spark, root).tables.routes, route_type_dim(spark))
+
+
+def unserved_stops(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.audit import unserved_stops as f
+    fs = _fs(spark, root)
+    return f(fs.tables.stops, fs.tables.stop_times, fs.stop_points)
+
+
+def feed_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.audit import feed_quality_audit as f
+    fs = _fs(spark, root)
+    return f(fs.tables, fs.stop_points, S.bad_shape_vertices(fs.tables.shapes),
+             fs.spatial_routes, fs.routes_with_type)
+
+
+# --- roll-ups -----------------------------------------------------------
+def all_feeds_mode_totals(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import all_feeds_mode_totals as f
+    fs = _fs(spark, root)
+    return f(fs.network_km_by_type, fs.stops_by_type)
+
+
+def route_summary(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import route_summary as f
+    fs = _fs(spark, root)
+    return f(fs.stop_spacing, fs.tables.routes, fs.tables.trips, fs.spatial_routes)
+
+
+def feed_summary(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import feed_summary as f
+    from transitlake.sources.manifest import require_tables as req
+    fs = _fs(spark, root)
+    return f(req(_feeds(spark, root)), fs.spatial_routes, fs.stops_by_route,
+             fs.network_km_by_type, fs.stops_by_type)
+
+
+def longest_routes(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import longest_routes as f
+    fs = _fs(spark, root)
+    return f(fs.route_geodesic_length, fs.spatial_routes)
+
+
+def stop_spacing_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import stop_spacing_quantiles as f
+    return f(_fs(spark, root).stop_spacing)
+
+
+def served_stops_approx(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import served_stops_approx as f
+    fs = _fs(spark, root)
+    return f(fs.tables.stop_times, fs.tables.trips, fs.routes_with_type)
+
+
+def mode_distinct_stops(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import mode_distinct_stops as f
+    fs = _fs(spark, root)
+    return f(fs.typed_route_stops, fs.stops_by_type)
+
+
+def feed_track_km(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import feed_track_km as f
+    fs = _fs(spark, root)
+    return f(fs.route_segments, fs.routes_with_type, fs.spatial_routes, fs.network_km_by_type)
+
+
+def network_km_by_type_approx(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.reports import network_km_by_type as f
+    fs = _fs(spark, root)
+    return f(fs.routes_with_type, fs.route_geodesic_length_approx())
+
+
+def network_km_by_custom_modes(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.dims import EXTENDED_ROUTE_TYPES
+    fs = FeedSet(spark, _fs(spark, root).tables, route_type_dim(spark, EXTENDED_ROUTE_TYPES))
+    return fs.network_km_by_type
+
+
+# --- versions -----------------------------------------------------------
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.versions import accepted_versions
+    from transitlake.sources.manifest import require_tables as req
+    feeds = _feeds(spark, root)
+    return accepted_versions(feeds, req(feeds))
+
+
+def feed_version_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.versions import feed_version_upsert as f
+    return f(_versions(spark, root))
+
+
+def version_changes(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.versions import newest_pairs, version_changes as f
+    fs = _fs(spark, root)
+    return f(newest_pairs(_versions(spark, root)), fs.routes_with_type, fs.network_km_by_type)
+
+
+def route_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.versions import newest_pairs, route_version_diff as f
+    return f(newest_pairs(_versions(spark, root)), _fs(spark, root).stop_spacing)
+
+
+# --- outputs as rows ----------------------------------------------------
+def stops_geojson(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.maps import stops_geojson as f
+    return f(_fs(spark, root).tables.stops)
+
+
+def routes_geojson(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.routes import distinct_routes
+    from transitlake.sinks.maps import routes_geojson as f
+    fs = _fs(spark, root)
+    return f(distinct_routes(fs.tables.routes), fs.as_multilinestring)
+
+
+def stops_kml(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.maps import stops_kml as f
+    fs = _fs(spark, root)
+    return f(fs.tables.stops, fs.stop_points)
+
+
+def routes_kml(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.maps import routes_kml as f
+    fs = _fs(spark, root)
+    return f(fs.spatial_routes, fs.as_multilinestring)
+
+
+def ordered_report(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.reports import ordered_report as f
+    return f(_fs(spark, root).reports())
+
+
+def reports_csv(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.reports import reports_csv as f
+    fs = _fs(spark, root)
+    return f(fs.reports(), fs.report_feeds)
+
+
+def report_markdown(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.reports import report_markdown as f
+    fs = _fs(spark, root)
+    return f(fs.reports(), fs.report_feeds)
+
+
+def feed_report_document(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.sinks.reports import feed_report_document as f, report_markdown as md
+    fs = _fs(spark, root)
+    return f(md(fs.reports(), fs.report_feeds), fs.report_feeds)
