@@ -97,3 +97,27 @@ class FeedTables:
 def load_tables(spark: SparkSession, root: str) -> FeedTables:
     """Feed tables stored as ``<root>/<table>.parquet``."""
     return FeedTables(spark, root)
+
+
+class FrameTables:
+    """Feed tables held as given DataFrames, e.g. rows built in memory.
+
+    Tables that are not given are empty, with every known column.
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self._frames = {}
+        for name, df in frames.items():
+            self._frames[name] = bind_columns(df, name) if name in FEED_COLUMNS else df
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            schema = ", ".join(["feed_id bigint"] + [f"{c} string" for c in FEED_COLUMNS[name]])
+            self._frames[name] = self.spark.createDataFrame([], schema)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name == "spark":
+            raise AttributeError(name)
+        return self.table(name)
