@@ -166,6 +166,19 @@ class FeedSet:
     def stop_spacing(self) -> DataFrame:
         return R.stop_spacing(self.route_stops_with_length)
 
+    def materialize(self, *names: str) -> "FeedSet":
+        """Compute the named intermediates once and keep them in the shared
+        checkpoint folder, cutting their lineage.
+
+        Jobs that write several outputs from the same intermediates call this
+        first, so each output reads a small stored table instead of planning
+        and recomputing the whole pipeline again. Checkpoint files live in
+        ``spark.checkpoint.dir`` and survive the loss of executors.
+        """
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def reports(self) -> dict[str, DataFrame]:
         """The five reports by table name, in the order of the combined document."""
         return {

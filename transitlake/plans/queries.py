@@ -346,3 +346,44 @@ def feed_report_document(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.sinks.reports import feed_report_document as f, report_markdown as md
     fs = _fs(spark, root)
     return f(md(fs.reports(), fs.report_feeds), fs.report_feeds)
+
+
+# --- whole jobs (each writes to a fresh folder and returns what it stored) --
+def _run_dir(spark: SparkSession, name: str) -> str:
+    from transitlake.session import fresh_run_dir
+    return fresh_run_dir(spark, name)
+
+
+def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import feed_ingest as job
+    return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "feed_ingest"))
+
+
+def feed_tables_store(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import feed_tables_store as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "feed_tables_store"))
+
+
+def route_layer_build(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import route_layer_build as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "route_layer_build"))
+
+
+def stops_layer_build(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import stops_layer_build as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "stops_layer_build"))
+
+
+def map_exports(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import map_exports as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "map_exports"))
+
+
+def network_reports(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import network_reports as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "network_reports"))
+
+
+def feed_run(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.jobs import feed_run as job
+    return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "feed_run"))

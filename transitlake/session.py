@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def fresh_run_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run's outputs under the shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the session's shared checkpoint folder for job state."""
     return os.path.join(ensure_checkpoint_dir(spark), name)

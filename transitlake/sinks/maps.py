@@ -122,17 +122,19 @@ def document_lines(items: DataFrame, key: str, text: str, head: str, tail: str,
     return heads.unionByName(body.withColumn("line_no", F.col("line_no").cast("int"))).unionByName(tails)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write (feed_id, line_no, line) as one text file per feed under ``path``.
+def write_lines(lines: DataFrame, path: str, by: tuple[str, ...] = ("feed_id",)) -> None:
+    """Write numbered lines as one text file per document under ``path``.
 
-    Rows of a feed meet in one task, sorted by line number; the output is
-    ``path/feed_id=<id>/part-*.txt``. Only the written feeds' folders are
-    replaced.
+    ``lines`` has the document key columns ``by`` (feed_id, optionally the
+    report name), ``line_no`` and ``line``. Rows of one document meet in one
+    task, sorted by line number; the output is ``path/<key>=<value>/part-*``.
+    Only the written documents' folders are replaced.
     """
-    (lines.repartition("feed_id")
-     .sortWithinPartitions("feed_id", "line_no")
-     .select("feed_id", "line")
+    keys = list(by)
+    (lines.repartition(*keys)
+     .sortWithinPartitions(*keys, "line_no")
+     .select(*keys, "line")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_id")
+     .partitionBy(*keys)
      .text(path))
