@@ -387,3 +387,8 @@ def network_reports(spark: SparkSession, root: str) -> DataFrame:
 def feed_run(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.plans.jobs import feed_run as job
     return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "feed_run"))
+
+
+def route_line_parts(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.components import route_line_parts as f
+    return f(_fs(spark, root).route_line_union)
