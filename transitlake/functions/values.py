@@ -16,6 +16,7 @@ WHITE_SPACE = " \t\n\r\f\v"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EIGHT_DIGITS = r"^[0-9]{8}$"
+MAX_DOUBLE = 1.7976931348623157e308
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +48,8 @@ def as_double(c: Column | str) -> Column:
     """
     s = stripped(c)
     d = s.try_cast("double")
-    return F.when(s.rlike(DECIMAL_NUMBER) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    # One comparison rejects NaN and both infinities.
+    return F.when(s.rlike(DECIMAL_NUMBER) & (F.abs(d) <= F.lit(MAX_DOUBLE)), d)
 
 
 def as_date(c: Column | str) -> Column:
@@ -62,11 +64,13 @@ def is_missing(c: Column | str) -> Column:
 
 
 def valid_lon(c: Column) -> Column:
-    return c.between(-180.0, 180.0)
+    """Longitude within -180..180 (false or NULL otherwise)."""
+    return F.abs(c) <= 180.0
 
 
 def valid_lat(c: Column) -> Column:
-    return c.between(-90.0, 90.0)
+    """Latitude within -90..90 (false or NULL otherwise)."""
+    return F.abs(c) <= 90.0
 
 
 def is_blank_id(c: Column | str) -> Column:

@@ -28,8 +28,9 @@ def _parsed(shapes: DataFrame) -> DataFrame:
 
 
 def _is_valid_vertex(df: DataFrame):
-    return (F.col("seq").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()
-            & valid_lon(F.col("lon")) & valid_lat(F.col("lat")))
+    # Comparisons with NULL are not true, so the range checks also reject
+    # unparsable coordinates; each parsed value is referenced once.
+    return F.col("seq").isNotNull() & valid_lon(F.col("lon")) & valid_lat(F.col("lat"))
 
 
 def shape_points(shapes: DataFrame) -> DataFrame:

@@ -217,7 +217,7 @@ def feed_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- roll-ups -----------------------------------------------------------
 def all_feeds_mode_totals(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.summary import all_feeds_mode_totals as f
-    fs = _fs(spark, root)
+    fs = _reporting(spark, root)
     return f(fs.network_km_by_type, fs.stops_by_type)
 
 
@@ -230,7 +230,7 @@ def route_summary(spark: SparkSession, root: str) -> DataFrame:
 def feed_summary(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.summary import feed_summary as f
     from transitlake.sources.manifest import require_tables as req
-    fs = _fs(spark, root)
+    fs = _reporting(spark, root)
     return f(req(_feeds(spark, root)), fs.spatial_routes, fs.stops_by_route,
              fs.network_km_by_type, fs.stops_by_type)
 
@@ -325,26 +325,32 @@ def routes_kml(spark: SparkSession, root: str) -> DataFrame:
     return f(fs.spatial_routes, fs.as_multilinestring)
 
 
+def _reporting(spark: SparkSession, root: str) -> FeedSet:
+    """A FeedSet whose shared report inputs are checkpointed once."""
+    return _fs(spark, root).materialize("route_geodesic_length", "routes_with_type", "stops_by_route",
+                                        "report_feeds")
+
+
 def ordered_report(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.reports import ordered_report as f
-    return f(_fs(spark, root).reports())
+    return f(_reporting(spark, root).reports())
 
 
 def reports_csv(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.sinks.reports import reports_csv as f
-    fs = _fs(spark, root)
+    fs = _reporting(spark, root)
     return f(fs.reports(), fs.report_feeds)
 
 
 def report_markdown(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.sinks.reports import report_markdown as f
-    fs = _fs(spark, root)
+    fs = _reporting(spark, root)
     return f(fs.reports(), fs.report_feeds)
 
 
 def feed_report_document(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.sinks.reports import feed_report_document as f, report_markdown as md
-    fs = _fs(spark, root)
+    fs = _reporting(spark, root)
     return f(md(fs.reports(), fs.report_feeds), fs.report_feeds)
 
 
