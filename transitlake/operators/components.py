@@ -66,8 +66,12 @@ def component_labels(edges: DataFrame, group_key: list[str]) -> DataFrame:
         F.least(F.min("v"), F.first("u")).alias("label"))
 
 
-def route_line_parts(pieces: DataFrame, group_key: list[str] = ("feed_id", "route_id")) -> DataFrame:
-    """Per route: connected groups of pieces, pieces and distinct end points."""
+def route_line_parts(pieces: DataFrame, layer: DataFrame,
+                     group_key: list[str] = ("feed_id", "route_id")) -> DataFrame:
+    """Per mapped route with a line: connected groups of pieces, pieces and end points.
+
+    A route whose lines have zero length has no piece and counts 0 of each.
+    """
     g = list(group_key)
     edges = pieces.select(*g, F.struct(F.col("lon1").alias("lon"), F.col("lat1").alias("lat")).alias("u"),
                           F.struct(F.col("lon2").alias("lon"), F.col("lat2").alias("lat")).alias("v"))
@@ -75,4 +79,6 @@ def route_line_parts(pieces: DataFrame, group_key: list[str] = ("feed_id", "rout
     parts = labels.groupBy(*g).agg(F.count_distinct("label").alias("n_parts"),
                                    F.count(F.lit(1)).alias("n_points"))
     n_pieces = pieces.groupBy(*g).agg(F.count(F.lit(1)).alias("n_pieces"))
-    return parts.join(n_pieces, g).select(*g, "n_parts", "n_pieces", "n_points")
+    routes = layer.where(F.col("has_line")).select(*g)
+    return (routes.join(parts.join(n_pieces, g), g, "left")
+            .select(*g, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_parts", "n_pieces", "n_points")]))

@@ -397,4 +397,5 @@ def feed_run(spark: SparkSession, root: str) -> DataFrame:
 
 def route_line_parts(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.components import route_line_parts as f
-    return f(_fs(spark, root).route_line_union)
+    fs = _fs(spark, root)
+    return f(fs.route_line_union, fs.spatial_routes)
