@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.values import as_int, as_long
-from transitlake.tables import ROW_KEYS
 
 TRIP_KEY = ["feed_id", "trip_id"]
 GROUP_KEY = ["feed_id", "route_id", "direction_id"]
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Trips with copies removed and ``direction_id`` read as an int."""
-    return (trips.dropDuplicates(ROW_KEYS["trips"])
+    """Trips with copies removed and ``direction_id`` read as an int.
+
+    Copies agree on every column, so a plain hash ``distinct`` over the
+    columns used gives one row per trip without sorting.
+    """
+    return (trips.select("feed_id", "trip_id", "route_id", "direction_id").distinct()
             .select("feed_id", "trip_id", "route_id", as_int("direction_id").alias("direction_id")))
 
 
@@ -31,8 +34,13 @@ def distinct_calls(stop_times: DataFrame) -> DataFrame:
     Copies agree on feed_id, trip_id and stop_sequence, so only the columns
     the reports need are read and compared.
     """
+    # Partitioned by trip once: the de-duplication, the per-trip counts and the
+    # join to trips or representative trips all reuse this one shuffle of the
+    # largest table. Copies are rare, so a map-side pre-aggregation would not
+    # shrink it.
     return (stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence")
-            .dropDuplicates(ROW_KEYS["stop_times"]))
+            .repartition(*TRIP_KEY)
+            .distinct())
 
 
 def trip_calls(trips: DataFrame, calls: DataFrame) -> DataFrame:

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.values import as_int, as_long, is_blank_id
-from transitlake.tables import ROW_KEYS
 
 ROUTE_KEY = ["feed_id", "route_id"]
 
 
 def distinct_routes(routes: DataFrame) -> DataFrame:
-    """Routes with exact copies removed (copies share feed_id and route_id)."""
-    return routes.dropDuplicates(ROW_KEYS["routes"])
+    """Routes with exact copies removed: one row per (feed_id, route_id).
+
+    Rows sharing feed_id and route_id are whole-row copies, so a hash
+    ``distinct`` (no sort) over the columns a caller keeps is enough.
+    """
+    return routes.distinct()
 
 
 def route_shapes(trips: DataFrame) -> DataFrame:
@@ -63,7 +66,8 @@ def spatial_routes(routes: DataFrame, mapped_pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_shapes"),
         F.max(F.col("n_points") >= 2).alias("has_line"),
     )
-    return (distinct_routes(routes)
+    cols = ["feed_id", "route_id", "route_type", "route_short_name", "route_long_name"]
+    return (distinct_routes(routes.select(*cols))
             .join(per_route, ROUTE_KEY, "inner")
             .select("feed_id", "route_id", "route_type", "route_short_name", "route_long_name",
                     "n_shapes", "has_line"))
