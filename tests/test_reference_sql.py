@@ -24,7 +24,7 @@ def _sorted(rows):
                   key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(request, data_dir):
     root = os.path.join(data_dir, request.param)
     con = duckdb.connect()

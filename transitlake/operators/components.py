@@ -46,24 +46,43 @@ def _canonical(edges: DataFrame, g: list[str]) -> DataFrame:
     return edges.select(*g, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _star_labels(e: DataFrame) -> DataFrame:
+    """(node, label) over canonical long-id edges, label the smallest node of the component."""
+    e = e.checkpoint(eager=True)
+    for _ in range(MAX_ROUNDS):
+        nxt = _canonical(_small_star(_large_star(e, []), []), []).checkpoint(eager=True)
+        # The edge set is a union of stars around their smallest nodes exactly
+        # when no centre is also a leaf; then another round changes nothing.
+        centres = nxt.select(F.col("v").alias("u")).distinct()
+        e = nxt
+        if centres.join(nxt.select("u"), "u", "left_semi").limit(1).count() == 0:
+            break
+    both = _both_ways(e, [])
+    return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label"))
+
+
 def component_labels(edges: DataFrame, group_key: list[str]) -> DataFrame:
-    """(group_key..., node, label): the smallest node of each node's component.
+    """(group_key..., node, label): nodes of one component share one label.
 
     ``edges`` has ``group_key`` plus ``u`` and ``v``, two comparable node ids.
+    Every distinct (group, node) first gets a unique long id, so the rounds
+    shuffle two longs per edge instead of the group key and node columns; the
+    ids are checkpointed at once because they are assigned by partition
+    position. A node on no edge but a loop onto itself is its own component.
     """
-    e = _canonical(edges, group_key).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        nxt = _canonical(_small_star(_large_star(e, group_key), group_key), group_key).checkpoint(eager=True)
-        keys = [*group_key, "u", "v"]
-        changed = (nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), keys, "full")
-                   .where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count())
-        e = nxt
-        if changed == 0:
-            break
-    # The edges now form one star per component around its smallest node.
-    both = _both_ways(e, group_key)
-    return both.groupBy(*group_key, F.col("u").alias("node")).agg(
-        F.least(F.min("v"), F.first("u")).alias("label"))
+    g = list(group_key)
+    nodes = (edges.select(*g, F.col("u").alias("node"))
+             .unionByName(edges.select(*g, F.col("v").alias("node"))).distinct()
+             .withColumn("_id", F.monotonically_increasing_id())
+             .checkpoint(eager=True))
+    src = nodes.select(*g, F.col("node").alias("u"), F.col("_id").alias("_a"))
+    dst = nodes.select(*g, F.col("node").alias("v"), F.col("_id").alias("_b"))
+    e = (edges.join(src, [*g, "u"]).join(dst, [*g, "v"])
+         .where(F.col("_a") != F.col("_b"))
+         .select(F.col("_a").alias("u"), F.col("_b").alias("v")))
+    labels = _star_labels(_canonical(e, []))
+    return (nodes.join(labels, nodes["_id"] == labels["node"], "left")
+            .select(*[nodes[c] for c in g], nodes["node"], F.coalesce(labels["label"], nodes["_id"]).alias("label")))
 
 
 def route_line_parts(pieces: DataFrame, layer: DataFrame,
