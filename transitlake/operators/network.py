@@ -43,20 +43,31 @@ def _scaled(c: Column) -> Column:
     return F.round(c * SCALE).cast("bigint")
 
 
-def ordered_segments(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
-    """Distinct segments of each group with ordered ends, zero-length ones removed.
+def distinct_segments(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
+    """Distinct segments of each group with the smaller (lon, lat) end first.
 
-    ``route_segments`` has ``group_key`` plus lon1, lat1, lon2, lat2.
+    Zero-length segments stay: their vertex still cuts other segments.
     """
     swap = F.struct("lon1", "lat1") > F.struct("lon2", "lat2")
-    seg = route_segments.select(
+    return route_segments.select(
         *group_key,
         F.when(swap, F.col("lon2")).otherwise(F.col("lon1")).alias("lon1"),
         F.when(swap, F.col("lat2")).otherwise(F.col("lat1")).alias("lat1"),
         F.when(swap, F.col("lon1")).otherwise(F.col("lon2")).alias("lon2"),
         F.when(swap, F.col("lat1")).otherwise(F.col("lat2")).alias("lat2"),
-    )
-    return seg.where((F.col("lon1") != F.col("lon2")) | (F.col("lat1") != F.col("lat2"))).distinct()
+    ).distinct()
+
+
+def _non_zero(seg: DataFrame) -> DataFrame:
+    return seg.where((F.col("lon1") != F.col("lon2")) | (F.col("lat1") != F.col("lat2")))
+
+
+def ordered_segments(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
+    """Distinct segments of each group with ordered ends, zero-length ones removed.
+
+    ``route_segments`` has ``group_key`` plus lon1, lat1, lon2, lat2.
+    """
+    return _non_zero(distinct_segments(route_segments, group_key))
 
 
 def segment_vertices(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
@@ -105,8 +116,17 @@ def route_line_union(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY
     vertex still cuts other segments). Returns ``group_key`` plus the ordered
     piece ends lon1, lat1, lon2, lat2.
     """
-    seg = ordered_segments(route_segments, group_key)
-    verts = segment_vertices(route_segments, group_key).select(
+    return line_union(distinct_segments(route_segments, group_key), group_key)
+
+
+def line_union(all_seg: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
+    """:func:`route_line_union` over the output of :func:`distinct_segments`.
+
+    The segments are read three times (the cells they cross, their own ends
+    and their vertices), so a caller with a large input passes them stored.
+    """
+    seg = _non_zero(all_seg)
+    verts = segment_vertices(all_seg, group_key).select(
         *group_key, "lon", "lat",
         _scaled(F.col("lon")).alias("x"), _scaled(F.col("lat")).alias("y"))
     verts = verts.select("*", F.floor(F.col("x") / CELL).alias("cx"),

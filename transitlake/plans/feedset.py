@@ -19,6 +19,7 @@ from transitlake.operators import routes as RT
 from transitlake.operators import shapes as S
 from transitlake.operators.dims import route_type_dim
 from transitlake.operators.layers import stop_points
+from transitlake.session import ensure_checkpoint_dir
 from transitlake.tables import FeedTables, load_tables
 
 
@@ -37,6 +38,7 @@ class FeedSet:
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str) -> "FeedSet":
+        ensure_checkpoint_dir(spark)
         return cls(spark, load_tables(spark, root))
 
     # --- shapes ---------------------------------------------------------
@@ -84,14 +86,29 @@ class FeedSet:
     # --- network --------------------------------------------------------
     @cached_property
     def route_segments(self) -> DataFrame:
-        """Segments of every line of every mapped route."""
-        pairs = self.mapped_pairs.where(F.col("n_points") >= 2).select("feed_id", "route_id", "shape_id")
+        """Segments of every line of every mapped route.
+
+        A shape has a segment exactly when it has two or more valid vertices,
+        so the known route-shape pairs join the segments directly, without
+        the per-shape vertex counts.
+        """
+        pairs = self.route_shapes.join(self.tables.routes.select("feed_id", "route_id"),
+                                       ["feed_id", "route_id"], "left_semi")
         return pairs.join(self.shape_segments, ["feed_id", "shape_id"], "inner").select(
             "feed_id", "route_id", *N.PIECE_COLS)
 
+    @cached_property
+    def route_segment_set(self) -> DataFrame:
+        """Distinct ordered segments of every mapped route, stored once.
+
+        The merge reads them three times; storing them in the checkpoint
+        folder runs the shape and trip pipeline once instead of three times.
+        """
+        return N.distinct_segments(self.route_segments).checkpoint(eager=True)
+
     @cached_property
     def route_line_union(self) -> DataFrame:
-        return N.route_line_union(self.route_segments)
+        return N.line_union(self.route_segment_set)
 
     @cached_property
     def route_geodesic_length(self) -> DataFrame:
