@@ -122,7 +122,10 @@ def feed_track_km(route_segments: DataFrame, typed_routes: DataFrame, layer: Dat
     key = ["feed_id", "route_type_name"]
     mode_of = typed_routes.select("feed_id", "route_id", "route_type_name")
     segs = route_segments.join(mode_of, ["feed_id", "route_id"], "inner").select(*key, *N.PIECE_COLS)
-    lengths = N.piece_lengths(N.route_line_union(segs, key), key)
+    # The merge reads its segments three times; they are stored once so the
+    # trip and shape pipeline behind them runs once.
+    stored = N.distinct_segments(segs, key).checkpoint(eager=True)
+    lengths = N.piece_lengths(N.line_union(stored, key), key)
     has_line = (layer.select("feed_id", "route_id", "has_line").join(mode_of, ["feed_id", "route_id"])
                 .groupBy(*key).agg(F.max("has_line").alias("_line")))
     return (km_by_type.select(*key, "routesNumber", F.col("lenghtKm").alias("summed_km"))
@@ -130,3 +133,23 @@ def feed_track_km(route_segments: DataFrame, typed_routes: DataFrame, layer: Dat
             .select(*key, "routesNumber",
                     F.when(F.col("_line"), F.coalesce(F.col("length_m"), F.lit(0.0)) / 1000).alias("track_km"),
                     "summed_km"))
+
+
+def shape_lengths_by_route(mapped_pairs: DataFrame, shape_lengths: DataFrame, layer: DataFrame,
+                           merged: DataFrame) -> DataFrame:
+    """Per mapped route with a line: its shapes' own lengths summed, beside its merged length.
+
+    ``shared_m`` is what the merge removes: track drawn by several shapes of
+    the route, or drawn there and back by one, counted once instead of each
+    time. Cutting a segment into pieces can add a few micrometres, so it may
+    be a hair below zero for a route whose shapes never overlap.
+    """
+    key = ["feed_id", "route_id"]
+    summed = (mapped_pairs.select(*key, "shape_id")
+              .join(shape_lengths, ["feed_id", "shape_id"], "inner")
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("n_shapes"),
+                                 F.sum("length_m").alias("shapes_length_m")))
+    return (layer.where(F.col("has_line")).select(*key)
+            .join(summed, key, "inner").join(merged, key, "inner")
+            .select(*key, "n_shapes", "shapes_length_m", "length_m",
+                    (F.col("shapes_length_m") - F.col("length_m")).alias("shared_m")))

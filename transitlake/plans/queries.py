@@ -258,6 +258,18 @@ def mode_distinct_stops(spark: SparkSession, root: str) -> DataFrame:
     return f(fs.typed_route_stops, fs.stops_by_type)
 
 
+def shape_lengths_by_route(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.summary import shape_lengths_by_route as f
+    fs = _fs(spark, root)
+    return f(fs.mapped_pairs, S.shape_lengths(fs.shape_points), fs.spatial_routes, fs.route_geodesic_length)
+
+
+def feed_calendar_span(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.calendar import feed_calendar_span as f
+    t = _fs(spark, root).tables
+    return f(t.calendar, t.calendar_dates)
+
+
 def feed_track_km(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.summary import feed_track_km as f
     fs = _fs(spark, root)
