@@ -41,11 +41,10 @@ def shape_points(shapes: DataFrame) -> DataFrame:
     collapse to one row; two vertices sharing a sequence number both stay.
     """
     p = _parsed(shapes)
-    # Hash-partitioned by shape once: the de-duplication, the drawing-order
-    # window and the per-shape counts downstream all reuse this shuffle.
+    # De-duplicated on the whole vertex, not per shape, so one shape with
+    # very many vertices is still spread over many tasks.
     return (p.where(_is_valid_vertex(p))
             .select("feed_id", "shape_id", "seq", "lon", "lat")
-            .repartition(*SHAPE_KEY)
             .distinct())
 
 
@@ -95,20 +94,77 @@ def shape_lines(points: DataFrame) -> DataFrame:
     )
 
 
+SEGMENT_PARTS_SCHEMA = ("kind string, part int, feed_id bigint, shape_id string, "
+                        "lon1 double, lat1 double, lon2 double, lat2 double")
+DRAWING_ORDER = ["feed_id", "shape_id", "seq", "lon", "lat"]
+
+
+def _pairs_in_task_fn():
+    """The per-task pairing function, built here so Spark ships it by value
+    and the executors need not import this package."""
+
+    def _pairs_in_task(batches):
+        """Consecutive vertex pairs of one range-sorted task, then its first and last vertex.
+
+        Batches arrive in sort order; the last vertex of a batch is carried into
+        the next, so pairs across batch edges are not lost.
+        """
+        import numpy as np
+        import pandas as pd
+
+        first = prev = None
+        part = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = int(pdf["_part"].iat[0])
+            cur = pdf[["feed_id", "shape_id", "lon", "lat"]]
+            if first is None:
+                first = cur.iloc[:1]
+            rows = cur if prev is None else pd.concat([prev, cur], ignore_index=True)
+            feed, shape = rows["feed_id"].to_numpy(), rows["shape_id"].to_numpy()
+            lon, lat = rows["lon"].to_numpy(), rows["lat"].to_numpy()
+            same = (feed[1:] == feed[:-1]) & np.asarray(shape[1:] == shape[:-1], dtype=bool)
+            yield pd.DataFrame({"kind": "pair", "part": part, "feed_id": feed[1:][same],
+                                "shape_id": shape[1:][same], "lon1": lon[:-1][same], "lat1": lat[:-1][same],
+                                "lon2": lon[1:][same], "lat2": lat[1:][same]})
+            prev = cur.iloc[-1:]
+        if first is not None:
+            ends = pd.concat([first.assign(kind="first"), prev.assign(kind="last")], ignore_index=True)
+            yield pd.DataFrame({"kind": ends["kind"], "part": part, "feed_id": ends["feed_id"],
+                                "shape_id": ends["shape_id"], "lon1": ends["lon"], "lat1": ends["lat"],
+                                "lon2": np.nan, "lat2": np.nan}).astype({"lon2": "float64", "lat2": "float64"})
+
+    return _pairs_in_task
+
+
 def shape_segments(points: DataFrame) -> DataFrame:
     """Consecutive vertex pairs of every shape, one row per segment.
 
-    Columns: feed_id, shape_id, position (of the first vertex), lon1, lat1,
-    lon2, lat2. Built with a window over the shape, so no shape is ever held
-    as one array.
+    Columns: feed_id, shape_id, lon1, lat1, lon2, lat2. The vertices are
+    range-partitioned on the drawing order; Spark samples the keys, so a
+    shape with very many vertices is spread over several tasks instead of
+    one. Each task pairs the vertices it holds, in order. A pair spanning two
+    tasks joins the last vertex of one task to the first of the next; those
+    ends are two rows per task, so ordering them in one window is cheap.
     """
-    w = _drawing_order()
-    return (points.select(
-        "feed_id", "shape_id",
-        F.row_number().over(w).alias("position"),
-        F.col("lon").alias("lon1"), F.col("lat").alias("lat1"),
-        F.lead("lon").over(w).alias("lon2"), F.lead("lat").over(w).alias("lat2"),
-    ).where(F.col("lon2").isNotNull()))
+    ranged = (points.select(*DRAWING_ORDER)
+              .repartitionByRange(*DRAWING_ORDER)
+              .sortWithinPartitions(*DRAWING_ORDER)
+              .withColumn("_part", F.spark_partition_id()))
+    out = ranged.mapInPandas(_pairs_in_task_fn(), SEGMENT_PARTS_SCHEMA)
+    cols = ["feed_id", "shape_id", "lon1", "lat1", "lon2", "lat2"]
+    inside = out.where(F.col("kind") == "pair").select(*cols)
+    ends = out.where(F.col("kind") != "pair")
+    w = Window.orderBy("part", F.col("kind") == "last")
+    across = (ends.select("kind", "feed_id", "shape_id", "lon1", "lat1",
+                          F.lag("feed_id").over(w).alias("_pf"), F.lag("shape_id").over(w).alias("_ps"),
+                          F.lag("lon1").over(w).alias("_plon"), F.lag("lat1").over(w).alias("_plat"))
+              .where((F.col("kind") == "first") & (F.col("_pf") == F.col("feed_id"))
+                     & F.col("_ps").eqNullSafe(F.col("shape_id")))
+              .select("feed_id", "shape_id", F.col("_plon").alias("lon1"), F.col("_plat").alias("lat1"),
+                      F.col("lon1").alias("lon2"), F.col("lat1").alias("lat2")))
+    return inside.unionByName(across)
 
 
 def shape_lengths(points: DataFrame) -> DataFrame:
