@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from transitlake.operators.components import component_labels
+from transitlake.operators.components import component_labels, star_labels
 from transitlake.plans import queries as Q
 
 
@@ -53,3 +53,12 @@ def test_route_line_parts_match_union_find(spark, data_dir):
     assert {k for k, r in got.items() if r.n_pieces > 0} == set(expect)
     for key in expect:
         assert got[key].n_pieces == sum(1 for e in edges if e[0] == key)
+
+
+def test_leaf_with_two_centres_is_one_component(spark):
+    edges = spark.createDataFrame([(4, 1), (4, 3), (5, 3), (5, 2)], "u long, v long")
+    assert {r.label for r in star_labels(edges).collect()} == {1}
+
+
+def test_star_labels_of_no_edges(spark):
+    assert star_labels(spark.createDataFrame([], "u long, v long")).count() == 0

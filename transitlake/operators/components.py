@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame, g: list[str]) -> DataFrame:
     return edges.select(*g, "u", "v").unionByName(edges.select(*g, F.col("v").alias("u"), F.col("u").alias("v")))
@@ -46,17 +44,23 @@ def _canonical(edges: DataFrame, g: list[str]) -> DataFrame:
     return edges.select(*g, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _star_labels(e: DataFrame) -> DataFrame:
-    """(node, label) over canonical long-id edges, label the smallest node of the component."""
-    e = e.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        nxt = _canonical(_small_star(_large_star(e, []), []), []).checkpoint(eager=True)
-        # The edge set is a union of stars around their smallest nodes exactly
-        # when no centre is also a leaf; then another round changes nothing.
-        centres = nxt.select(F.col("v").alias("u")).distinct()
-        e = nxt
-        if centres.join(nxt.select("u"), "u", "left_semi").limit(1).count() == 0:
-            break
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node is no plain leaf or centre: it has two centres, or is both a leaf and a centre."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")),
+                             F.struct(F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    seen = edges.select(ends.alias("e")).groupBy("e.node").agg(F.sum("e.leaf").alias("leaf"), F.max("e.centre").alias("centre"))
+    return not seen.where("leaf + centre > 1").isEmpty()
+
+
+def star_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) over edges (u, v) of long ids, label the smallest node of the component.
+
+    The rounds end when the edges are stars around their smallest nodes, each leaf with
+    one centre; then another round changes nothing.
+    """
+    e = _canonical(edges.where(F.col("u") != F.col("v")), []).checkpoint(eager=True)
+    while _unsettled(e):
+        e = _canonical(_small_star(_large_star(e, []), []), []).checkpoint(eager=True)
     both = _both_ways(e, [])
     return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label"))
 
@@ -80,7 +84,7 @@ def component_labels(edges: DataFrame, group_key: list[str]) -> DataFrame:
     e = (edges.join(src, [*g, "u"]).join(dst, [*g, "v"])
          .where(F.col("_a") != F.col("_b"))
          .select(F.col("_a").alias("u"), F.col("_b").alias("v")))
-    labels = _star_labels(_canonical(e, []))
+    labels = star_labels(e)
     return (nodes.join(labels, nodes["_id"] == labels["node"], "left")
             .select(*[nodes[c] for c in g], nodes["node"], F.coalesce(labels["label"], nodes["_id"]).alias("label")))
 
