@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.session import stored
+
 
 def _both_ways(edges: DataFrame, g: list[str]) -> DataFrame:
     return edges.select(*g, "u", "v").unionByName(edges.select(*g, F.col("v").alias("u"), F.col("u").alias("v")))
@@ -58,9 +60,9 @@ def star_labels(edges: DataFrame) -> DataFrame:
     The rounds end when the edges are stars around their smallest nodes, each leaf with
     one centre; then another round changes nothing.
     """
-    e = _canonical(edges.where(F.col("u") != F.col("v")), []).checkpoint(eager=True)
+    e = stored(_canonical(edges.where(F.col("u") != F.col("v")), []))
     while _unsettled(e):
-        e = _canonical(_small_star(_large_star(e, []), []), []).checkpoint(eager=True)
+        e = stored(_canonical(_small_star(_large_star(e, []), []), []))
     both = _both_ways(e, [])
     return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label"))
 
@@ -75,10 +77,9 @@ def component_labels(edges: DataFrame, group_key: list[str]) -> DataFrame:
     position. A node on no edge but a loop onto itself is its own component.
     """
     g = list(group_key)
-    nodes = (edges.select(*g, F.col("u").alias("node"))
-             .unionByName(edges.select(*g, F.col("v").alias("node"))).distinct()
-             .withColumn("_id", F.monotonically_increasing_id())
-             .checkpoint(eager=True))
+    nodes = stored(edges.select(*g, F.col("u").alias("node"))
+                   .unionByName(edges.select(*g, F.col("v").alias("node"))).distinct()
+                   .withColumn("_id", F.monotonically_increasing_id()))
     src = nodes.select(*g, F.col("node").alias("u"), F.col("_id").alias("_a"))
     dst = nodes.select(*g, F.col("node").alias("v"), F.col("_id").alias("_b"))
     e = (edges.join(src, [*g, "u"]).join(dst, [*g, "v"])

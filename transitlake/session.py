@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -37,11 +37,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins. Only a session without one (a test, a laptop run) gets a
-    fresh temporary folder.
+    always wins. Only a local session without one (a test, a laptop run) gets a
+    fresh temporary folder: executors of a cluster would not see it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="transitlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
@@ -49,6 +51,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder, so that lost executors cost no recomputation."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's outputs under the shared checkpoint folder."""
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
