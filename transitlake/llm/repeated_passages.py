@@ -187,16 +187,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     sections = docs.select("row_key", "text").mapInArrow(_sections, _SECTION)
-    shared = (sections.groupBy("core").agg(F.count(F.lit(1)).alias("times"), F.max("inner").alias("inner"))
-              .where("times > 1 OR inner").select("core"))
+    shared = (sections.groupBy("core").agg(F.sum(F.when(F.col("inner"), 2).otherwise(1)).alias("times"))
+              .where("times > 1").select("core"))
     near = stored(sections.join(shared, "core"))
     kinds = near.groupBy("core", "body").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "start", "n", "inner")).alias("one"))
     crowds = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.max("one.inner").alias("inner"))
     open_cores = crowds.where("kinds > 1 OR inner").select("core", (F.col("kinds") > CROWD).alias("crowded"))
     wanted = (kinds.join(open_cores, "core").groupBy("one.row_key")
               .agg(F.collect_list(F.struct("core", "body", "copies", "crowded", "one.start", "one.n")).alias("wanted")))
-    cut = stored(docs.join(wanted, "row_key").select("text", "wanted")
-                 .mapInArrow(_cut_out, "core long, body long, copies long, crowded boolean, words string"))
+    cut = (docs.join(wanted, "row_key").select("text", "wanted")
+           .mapInArrow(_cut_out, "core long, body long, copies long, crowded boolean, words string"))
     searched = (cut.where("NOT crowded").select("core", "body", "copies", "words").repartition("core").sortWithinPartitions("core")
                 .mapInArrow(_search, "body long, offset long, n long"))
     windows = cut.where("crowded").select("body", "copies", "words").mapInArrow(_single_windows, "window long, body long, offset long, copies long")
