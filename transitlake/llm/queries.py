@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import decontaminate, disclosure, embeddings, language, mixing, near_duplicates, quality, repeated_passages, toxicity
+from transitlake.session import stored
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,7 +47,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    docs = _read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    docs = stored(_read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size")))
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
