@@ -28,6 +28,13 @@ def stop_points(stops: DataFrame) -> DataFrame:
                         lon.alias("lon"), lat.alias("lat"), ok.alias("has_point"))
 
 
+def stops_layer(stops: DataFrame) -> DataFrame:
+    """Every stops row with all its columns and its point as geometry, NULL without a usable one."""
+    lon, lat, ok = point_columns()
+    return (stops.withColumns({"lon": lon, "lat": lat, "has_point": ok})
+            .withColumn("geometry", F.when(F.col("has_point"), F.struct("lon", "lat"))).withColumn("srid", F.lit(SRID)))
+
+
 def check_geometry(layer_routes: DataFrame, points: DataFrame) -> DataFrame:
     """Per feed and layer: geometry type, SRID, rows and rows without geometry."""
     routes = layer_routes.groupBy("feed_id").agg(

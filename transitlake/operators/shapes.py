@@ -16,6 +16,9 @@ from transitlake.functions.values import as_double, as_long, valid_lat, valid_lo
 
 SHAPE_KEY = ["feed_id", "shape_id"]
 POINT_TYPE = "struct<lon:double,lat:double>"
+DRAWING_ORDER = ["feed_id", "shape_id", "seq", "lon", "lat"]
+#: Sequence numbers in one slice of a shape.
+SLICE = 4096
 
 
 def _parsed(shapes: DataFrame) -> DataFrame:
@@ -63,17 +66,26 @@ def bad_shape_vertices(shapes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _drawing_order() -> Window:
-    return Window.partitionBy(*SHAPE_KEY).orderBy("seq", "lon", "lat")
+def _sliced(points: DataFrame) -> tuple[DataFrame, Window]:
+    """The vertices with a slice number, and the drawing order inside a slice.
+
+    A slice is a stretch of sequence numbers, so a shape with very many vertices is
+    numbered and paired in many tasks.
+    """
+    df = points.select(*DRAWING_ORDER, F.floor(F.col("seq") / SLICE).alias("slice"))
+    return df, Window.partitionBy(*SHAPE_KEY, "slice").orderBy("seq", "lon", "lat")
 
 
 def ordered_shape_points(points: DataFrame) -> DataFrame:
     """Number each shape's vertices 1, 2, 3... by sequence, then lon, then lat."""
-    return points.select(
-        "feed_id", "shape_id",
-        F.row_number().over(_drawing_order()).cast("int").alias("position"),
-        "seq", "lon", "lat",
-    )
+    df, order = _sliced(points)
+    earlier = Window.partitionBy(*SHAPE_KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = df.groupBy(*SHAPE_KEY, "slice").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("feed_id").alias("_feed"), F.col("shape_id").alias("_shape"), F.col("slice").alias("_slice"),
+        (F.sum("n").over(earlier) - F.col("n")).alias("_before"))
+    same = (F.col("feed_id") == F.col("_feed")) & F.col("shape_id").eqNullSafe(F.col("_shape")) & (F.col("slice") == F.col("_slice"))
+    return df.withColumn("_place", F.row_number().over(order)).join(before, same).select(
+        "feed_id", "shape_id", (F.col("_place") + F.col("_before")).cast("int").alias("position"), "seq", "lon", "lat")
 
 
 def shape_lines(points: DataFrame) -> DataFrame:
@@ -94,77 +106,20 @@ def shape_lines(points: DataFrame) -> DataFrame:
     )
 
 
-SEGMENT_PARTS_SCHEMA = ("kind string, part int, feed_id bigint, shape_id string, "
-                        "lon1 double, lat1 double, lon2 double, lat2 double")
-DRAWING_ORDER = ["feed_id", "shape_id", "seq", "lon", "lat"]
-
-
-def _pairs_in_task_fn():
-    """The per-task pairing function, built here so Spark ships it by value
-    and the executors need not import this package."""
-
-    def _pairs_in_task(batches):
-        """Consecutive vertex pairs of one range-sorted task, then its first and last vertex.
-
-        Batches arrive in sort order; the last vertex of a batch is carried into
-        the next, so pairs across batch edges are not lost.
-        """
-        import numpy as np
-        import pandas as pd
-
-        first = prev = None
-        part = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["_part"].iat[0])
-            cur = pdf[["feed_id", "shape_id", "lon", "lat"]]
-            if first is None:
-                first = cur.iloc[:1]
-            rows = cur if prev is None else pd.concat([prev, cur], ignore_index=True)
-            feed, shape = rows["feed_id"].to_numpy(), rows["shape_id"].to_numpy()
-            lon, lat = rows["lon"].to_numpy(), rows["lat"].to_numpy()
-            same = (feed[1:] == feed[:-1]) & np.asarray(shape[1:] == shape[:-1], dtype=bool)
-            yield pd.DataFrame({"kind": "pair", "part": part, "feed_id": feed[1:][same],
-                                "shape_id": shape[1:][same], "lon1": lon[:-1][same], "lat1": lat[:-1][same],
-                                "lon2": lon[1:][same], "lat2": lat[1:][same]})
-            prev = cur.iloc[-1:]
-        if first is not None:
-            ends = pd.concat([first.assign(kind="first"), prev.assign(kind="last")], ignore_index=True)
-            yield pd.DataFrame({"kind": ends["kind"], "part": part, "feed_id": ends["feed_id"],
-                                "shape_id": ends["shape_id"], "lon1": ends["lon"], "lat1": ends["lat"],
-                                "lon2": np.nan, "lat2": np.nan}).astype({"lon2": "float64", "lat2": "float64"})
-
-    return _pairs_in_task
-
-
 def shape_segments(points: DataFrame) -> DataFrame:
     """Consecutive vertex pairs of every shape, one row per segment.
 
-    Columns: feed_id, shape_id, lon1, lat1, lon2, lat2. The vertices are
-    range-partitioned on the drawing order; Spark samples the keys, so a
-    shape with very many vertices is spread over several tasks instead of
-    one. Each task pairs the vertices it holds, in order. A pair spanning two
-    tasks joins the last vertex of one task to the first of the next; those
-    ends are two rows per task, so ordering them in one window is cheap.
+    Columns: feed_id, shape_id, lon1, lat1, lon2, lat2. Pairs inside a slice come from a
+    window; a pair across slices joins one slice's last vertex to the next one's first.
     """
-    ranged = (points.select(*DRAWING_ORDER)
-              .repartitionByRange(*DRAWING_ORDER)
-              .sortWithinPartitions(*DRAWING_ORDER)
-              .withColumn("_part", F.spark_partition_id()))
-    out = ranged.mapInPandas(_pairs_in_task_fn(), SEGMENT_PARTS_SCHEMA)
-    cols = ["feed_id", "shape_id", "lon1", "lat1", "lon2", "lat2"]
-    inside = out.where(F.col("kind") == "pair").select(*cols)
-    ends = out.where(F.col("kind") != "pair")
-    w = Window.orderBy("part", F.col("kind") == "last")
-    across = (ends.select("kind", "feed_id", "shape_id", "lon1", "lat1",
-                          F.lag("feed_id").over(w).alias("_pf"), F.lag("shape_id").over(w).alias("_ps"),
-                          F.lag("lon1").over(w).alias("_plon"), F.lag("lat1").over(w).alias("_plat"))
-              .where((F.col("kind") == "first") & (F.col("_pf") == F.col("feed_id"))
-                     & F.col("_ps").eqNullSafe(F.col("shape_id")))
-              .select("feed_id", "shape_id", F.col("_plon").alias("lon1"), F.col("_plat").alias("lat1"),
-                      F.col("lon1").alias("lon2"), F.col("lat1").alias("lat2")))
-    return inside.unionByName(across)
+    df, order = _sliced(points)
+    pair = ["feed_id", "shape_id", F.col("a.lon").alias("lon1"), F.col("a.lat").alias("lat1"),
+            F.col("b.lon").alias("lon2"), F.col("b.lat").alias("lat2")]
+    vertex = F.struct("seq", "lon", "lat")
+    inside = df.select("feed_id", "shape_id", vertex.alias("a"), F.lead(vertex).over(order).alias("b"))
+    ends = df.groupBy(*SHAPE_KEY, "slice").agg(F.min(vertex).alias("first"), F.max(vertex).alias("a"))
+    across = ends.select("feed_id", "shape_id", "a", F.lead("first").over(Window.partitionBy(*SHAPE_KEY).orderBy("slice")).alias("b"))
+    return inside.unionByName(across).where("b IS NOT NULL").select(*pair)
 
 
 def shape_lengths(points: DataFrame) -> DataFrame:
@@ -173,14 +128,9 @@ def shape_lengths(points: DataFrame) -> DataFrame:
     One row per shape with a valid vertex; a line that doubles back counts
     both ways, and a one-vertex shape has a NULL length.
     """
-    w = _drawing_order()
-    pairs = points.select(
-        "feed_id", "shape_id",
-        F.col("lon").alias("lon1"), F.col("lat").alias("lat1"),
-        F.lead("lon").over(w).alias("lon2"), F.lead("lat").over(w).alias("lat2"),
-    )
-    measured = with_geodesic_m(pairs, "lon1", "lat1", "lon2", "lat2", "d")
-    return measured.groupBy(*SHAPE_KEY).agg(F.sum("d").alias("length_m"))
+    measured = with_geodesic_m(shape_segments(points), "lon1", "lat1", "lon2", "lat2", "d").select(*SHAPE_KEY, "d")
+    shapes = points.select(*SHAPE_KEY).distinct().withColumn("d", F.lit(None).cast("double"))
+    return measured.unionByName(shapes).groupBy(*SHAPE_KEY).agg(F.sum("d").alias("length_m"))
 
 
 def shape_stats(points: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Whole jobs: load, store, build layers, export maps and write reports.
 
-Every job writes its outputs partitioned by ``feed_id`` with dynamic
-partition overwrite, so writing a feed again replaces exactly that feed's
-data and leaves every other feed untouched. Because each write is a full,
-deterministic replacement of its partitions, a job that stops half-way is
-simply run again: it converges to the same stored data. Jobs return what
-they read back from storage, not what they meant to write.
+Tables go to ``transitlake.plans.store``, documents to one folder per feed. Writing a
+feed again replaces exactly that feed's data, and a job that stops half-way is simply
+run again. Jobs return what they read back from storage, not what they meant to write.
 """
 
 from __future__ import annotations
@@ -19,31 +16,16 @@ from pyspark.sql import functions as F
 from transitlake.operators import network as N
 from transitlake.operators import shapes as S
 from transitlake.operators.audit import unserved_stops
-from transitlake.operators.reports import REPORT_COLUMNS, REPORTS
+from transitlake.operators.layers import stops_layer
+from transitlake.operators.reports import REPORTS
 from transitlake.operators.routes import distinct_routes
 from transitlake.plans.feedset import FeedSet
+from transitlake.plans.store import read_documents, read_feeds, read_or_empty, write_feeds
+from transitlake.session import stored
 from transitlake.sinks import maps, reports
 from transitlake.sources.manifest import require_tables
 from transitlake.sources.profile import typed_table
-from transitlake.tables import FEED_TABLES, ROW_KEYS, FrameTables
-
-
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the written feeds' partitions of ``path`` (others stay)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_id").format(fmt).save(path))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, or an empty one with ``schema`` when nothing was written yet."""
-    if os.path.exists(path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Exact repeated rows once; keyed tables compare only their row keys."""
-    return df.dropDuplicates(ROW_KEYS[name]) if name in ROW_KEYS else df.distinct()
+from transitlake.tables import FEED_TABLES, FrameTables
 
 
 def restrict(tables, feed_ids: DataFrame) -> FrameTables:
@@ -57,35 +39,29 @@ def feed_ingest(spark: SparkSession, feeds: DataFrame, tables, out: str) -> Data
     """Check archives, store every table of the accepted feeds typed, quarantine bad vertices.
 
     Writes ``out/tables/<table>`` (typed columns cast, failures NULL, exact
-    repeats once) and ``out/quarantine/bad_shape_vertices``, both partitioned
-    by feed. Returns per feed: accepted, tables_loaded, n_rows (rows stored)
+    repeats once) and ``out/quarantine/bad_shape_vertices`` by feed. A feed that
+    is refused now loses what was stored of it. Returns per feed: accepted, tables_loaded, n_rows (rows stored)
     and n_bad_vertices.
     """
     status = require_tables(feeds)
     accepted = status.where("accepted").select("feed_id")
     for name in FEED_TABLES:
-        rows = distinct_rows(tables.table(name).join(accepted, "feed_id", "left_semi"), name)
-        write_partitioned(typed_table(rows, name), os.path.join(out, "tables", name))
+        rows = tables.table(name).join(accepted, "feed_id", "left_semi").distinct()
+        write_feeds(typed_table(rows, name), os.path.join(out, "tables", name), status)
     bad = S.bad_shape_vertices(tables.shapes)
-    write_partitioned(bad.join(accepted, "feed_id", "left_semi"), os.path.join(out, "quarantine", "bad_shape_vertices"))
+    write_feeds(bad.join(accepted, "feed_id", "left_semi"), os.path.join(out, "quarantine", "bad_shape_vertices"), status)
     return ingest_status(spark, status, bad, out)
 
 
-def stored_counts(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
-    """(feed_id, table_name, n_rows) read back from ``out/tables``."""
-    frames = []
-    for name in names:
-        path = os.path.join(out, "tables", name)
-        if os.path.exists(path):
-            frames.append(spark.read.parquet(path).groupBy("feed_id").agg(
-                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")))
-    if not frames:
-        return spark.createDataFrame([], "feed_id bigint, table_name string, n_rows bigint")
-    return reduce(DataFrame.unionByName, frames)
+def stored_counts(spark: SparkSession, out: str, names: list[str], feeds: DataFrame) -> DataFrame:
+    """(feed_id, table_name, n_rows) of ``feeds``, read back from ``out/tables``."""
+    return reduce(DataFrame.unionByName, [
+        read_feeds(spark, os.path.join(out, "tables", name)).join(feeds.select("feed_id"), "feed_id", "left_semi")
+        .groupBy("feed_id").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for name in names])
 
 
 def ingest_status(spark: SparkSession, status: DataFrame, bad: DataFrame, out: str) -> DataFrame:
-    counts = stored_counts(spark, out, FEED_TABLES).groupBy("feed_id").agg(
+    counts = stored_counts(spark, out, FEED_TABLES, status).groupBy("feed_id").agg(
         F.array_sort(F.collect_list("table_name")).alias("tables_loaded"),
         F.sum("n_rows").cast("bigint").alias("n_rows"))
     n_bad = bad.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_bad_vertices"))
@@ -101,11 +77,16 @@ def ingest_status(spark: SparkSession, status: DataFrame, bad: DataFrame, out: s
 # --- store --------------------------------------------------------------
 def feed_tables_store(spark: SparkSession, tables, out: str) -> DataFrame:
     """Store the feed tables and both layers per feed; return the stored row counts."""
-    fs = FeedSet(spark, tables)
+    feeds = stored(all_feeds(tables))
     for name in FEED_TABLES:
-        write_partitioned(distinct_rows(tables.table(name), name), os.path.join(out, "tables", name))
-    write_layers(materialize_network(fs), out)
-    return stored_counts(spark, out, FEED_TABLES + ["routes_layer", "stops_layer"])
+        write_feeds(tables.table(name).distinct(), os.path.join(out, "tables", name), feeds)
+    write_layers(materialize_network(FeedSet(spark, tables)), out, feeds)
+    return stored_counts(spark, out, FEED_TABLES + ["routes_layer", "stops_layer"], feeds)
+
+
+def all_feeds(tables) -> DataFrame:
+    """feed_id of every feed with a row in some table."""
+    return reduce(DataFrame.union, [tables.table(n).select("feed_id").distinct() for n in FEED_TABLES]).distinct()
 
 
 def materialize_network(fs: FeedSet) -> FeedSet:
@@ -113,32 +94,33 @@ def materialize_network(fs: FeedSet) -> FeedSet:
     return fs.materialize("spatial_routes", "route_line_union", "route_geodesic_length", "as_multilinestring")
 
 
-def write_layers(fs: FeedSet, out: str) -> None:
-    """The routes layer (merged multi-line, SRID 4326) and the stops point layer."""
-    routes_layer = (fs.spatial_routes
-                    .join(fs.route_geodesic_length, ["feed_id", "route_id"], "left")
-                    .join(fs.as_multilinestring, ["feed_id", "route_id"], "left"))
-    write_partitioned(routes_layer, os.path.join(out, "tables", "routes_layer"))
-    stops_layer = fs.stop_points.withColumn("srid", F.lit(4326))
-    write_partitioned(stops_layer, os.path.join(out, "tables", "stops_layer"))
+def routes_layer(fs: FeedSet) -> DataFrame:
+    """Mapped routes with all their columns, merged multi-line geometry, length and number of pieces."""
+    key = ["feed_id", "route_id"]
+    more = [c for c in fs.tables.routes.columns if c not in fs.spatial_routes.columns]
+    pieces = fs.route_line_union.groupBy(*key).agg(F.count(F.lit(1)).alias("n_pieces"))
+    layer = fs.spatial_routes
+    for part in (distinct_routes(fs.tables.routes).select(*key, *more), fs.route_geodesic_length, pieces, fs.as_multilinestring):
+        layer = layer.join(part, key, "left")
+    return layer.withColumn("n_pieces", F.coalesce("n_pieces", F.lit(0)).cast("bigint"))
+
+
+def write_layers(fs: FeedSet, out: str, feeds: DataFrame) -> None:
+    """Both map layers, with geometry in SRID 4326."""
+    write_feeds(routes_layer(fs), os.path.join(out, "tables", "routes_layer"), feeds)
+    write_feeds(stops_layer(fs.tables.stops), os.path.join(out, "tables", "stops_layer"), feeds)
 
 
 # --- layers and maps ----------------------------------------------------
 def route_layer_build(spark: SparkSession, tables, out: str) -> DataFrame:
     """Routes layer with merged geometry and length, stored and exported per feed."""
     fs = materialize_network(FeedSet(spark, tables))
-    pieces = fs.route_line_union.groupBy("feed_id", "route_id").agg(F.count(F.lit(1)).alias("n_pieces"))
-    layer = (fs.spatial_routes.select("feed_id", "route_id", "route_type", "route_short_name", "route_long_name")
-             .join(fs.route_geodesic_length, ["feed_id", "route_id"], "left")
-             .join(pieces, ["feed_id", "route_id"], "left")
-             .join(fs.as_multilinestring, ["feed_id", "route_id"], "left"))
     path = os.path.join(out, "tables", "routes_layer")
-    write_partitioned(layer, path)
+    write_feeds(routes_layer(fs), path, tables.routes)
     write_route_documents(fs, out)
-    stored = spark.read.parquet(path)
-    return stored.select("feed_id", "route_id", "route_type", "route_short_name", "route_long_name",
-                         "length_m", F.coalesce("n_pieces", F.lit(0)).cast("bigint").alias("n_pieces"),
-                         F.col("srid").cast("int").alias("srid"))
+    return read_feeds(spark, path).join(tables.routes.select("feed_id"), "feed_id", "left_semi").select(
+        "feed_id", "route_id", "route_type", "route_short_name", "route_long_name", "length_m", "n_pieces",
+        F.col("srid").cast("int").alias("srid"))
 
 
 def write_route_documents(fs: FeedSet, out: str) -> None:
@@ -161,9 +143,7 @@ def write_stop_documents(fs: FeedSet, out: str) -> None:
 
 def _document_items(spark: SparkSession, path: str, marker: str) -> DataFrame:
     """Per feed: number of lines of a written document that hold an item."""
-    if not os.path.exists(path):
-        return spark.createDataFrame([], "feed_id bigint, n bigint")
-    return (spark.read.text(path).where(F.col("value").contains(marker))
+    return (read_documents(spark, path).where(F.col("value").contains(marker))
             .groupBy("feed_id").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -171,12 +151,12 @@ def stops_layer_build(spark: SparkSession, tables, out: str) -> DataFrame:
     """Stops point layer stored per feed and exported as GeoJSON and KML documents."""
     fs = FeedSet(spark, tables)
     path = os.path.join(out, "tables", "stops_layer")
-    write_partitioned(fs.stop_points.withColumn("srid", F.lit(4326)), path)
+    write_feeds(stops_layer(tables.stops), path, tables.stops)
     write_stop_documents(fs, out)
-    stored = spark.read.parquet(path)
+    layer = read_feeds(spark, path).join(tables.stops.select("feed_id"), "feed_id", "left_semi")
     dead = unserved_stops(tables.stops, tables.stop_times, fs.stop_points).groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_unserved"))
-    return (stored.groupBy("feed_id").agg(
+    return (layer.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_stops"), F.count_if("has_point").alias("n_points"))
         .join(dead, "feed_id", "left")
         .select("feed_id", "n_stops", F.col("n_points").cast("bigint").alias("n_points"),
@@ -214,10 +194,11 @@ def write_reports(fs: FeedSet, out: str) -> None:
     feeds = fs.report_feeds
     base = os.path.join(out, "reports")
     for name, df in reps.items():
-        write_partitioned(df, os.path.join(base, "tables", name))
-    stored = {name: fs.spark.read.parquet(os.path.join(base, "tables", name)) for name in reps}
-    maps.write_lines(reports.reports_csv(stored, feeds), os.path.join(base, "csv"), ("report", "feed_id"))
-    md_lines = reports.report_markdown(stored, feeds)
+        write_feeds(df, os.path.join(base, "tables", name), feeds)
+    # Only this run's feeds: the documents of the others are written already.
+    kept = {name: read_feeds(fs.spark, os.path.join(base, "tables", name), ", ".join(f"{c} {kind}" for c, kind in df.dtypes)).join(feeds, "feed_id", "left_semi") for name, df in reps.items()}
+    maps.write_lines(reports.reports_csv(kept, feeds), os.path.join(base, "csv"), ("report", "feed_id"))
+    md_lines = reports.report_markdown(kept, feeds)
     maps.write_lines(md_lines, os.path.join(base, "markdown"), ("report", "feed_id"))
     maps.write_lines(reports.feed_report_document(md_lines, feeds), os.path.join(base, "report.md"))
 
@@ -227,9 +208,9 @@ def network_reports(spark: SparkSession, tables, out: str) -> DataFrame:
     fs = FeedSet(spark, tables)
     write_reports(fs, out)
     base = os.path.join(out, "reports")
-    csv = spark.read.text(os.path.join(base, "csv")).groupBy("feed_id", "report").agg(
+    csv = read_documents(spark, os.path.join(base, "csv")).groupBy("feed_id", "report").agg(
         F.count(F.lit(1)).alias("csv_lines"))
-    md = spark.read.text(os.path.join(base, "markdown")).groupBy("feed_id", "report").agg(
+    md = read_documents(spark, os.path.join(base, "markdown")).groupBy("feed_id", "report").agg(
         F.count(F.lit(1)).alias("md_lines"))
     return csv.join(md, ["feed_id", "report"], "full").select(
         F.col("feed_id").cast("bigint").alias("feed_id"), "report",
@@ -242,45 +223,50 @@ RUN_OUTPUTS = ["routes_layer", "stops_layer", "z_Transit_system_in_km", "z_Route
                "z_StopsNumber_by_Type", "z_StopsNumber_by_Route", "z_Stops_by_route_length", "report_lines"]
 
 
-def feed_run(spark: SparkSession, feeds: DataFrame, tables, out: str) -> DataFrame:
+def feed_run(spark: SparkSession, feeds: DataFrame, tables, out: str, feeds_per_group: int = 500) -> DataFrame:
     """Archives to stored tables, layers, map documents and reports for every accepted feed.
 
-    Feeds already recorded in ``out/done`` are skipped; the others are
-    processed together and recorded only after all their outputs are
-    written, so a stop never leaves a feed half-done and recorded.
+    Feeds are processed in groups of about ``feeds_per_group``, and a group is recorded in
+    ``out/done`` once all its outputs are written. After a stop only the other feeds are
+    processed again.
     """
     done_path = os.path.join(out, "done")
-    done = read_or_empty(spark, done_path, "feed_id bigint")
+    done = read_or_empty(spark, lambda: spark.read.parquet(done_path), "feed_id bigint")
     status = require_tables(feeds)
-    pending = (status.where("accepted").select("feed_id").join(done.select("feed_id"), "feed_id", "left_anti")
-               .checkpoint())
-    if not pending.isEmpty():
-        feed_ingest(spark, feeds.join(pending, "feed_id", "left_semi"), tables, out)
-        fs = materialize_network(FeedSet(spark, restrict(tables, pending)))
-        write_layers(fs, out)
-        write_stop_documents(fs, out)
-        write_route_documents(fs, out)
-        write_reports(fs, out)
-        pending.write.mode("append").parquet(done_path)
+    pending = stored(status.where("accepted").select("feed_id").distinct().join(done.select("feed_id"), "feed_id", "left_anti"))
+    groups = -(-pending.count() // feeds_per_group)
+    for number in range(groups):
+        group = stored(pending.where(F.pmod(F.xxhash64("feed_id"), F.lit(groups)) == number))
+        if not group.isEmpty():
+            _run_group(spark, feeds.join(group, "feed_id", "left_semi"), restrict(tables, group), out, group)
+            group.write.mode("append").parquet(done_path)
     return run_summary(spark, status, out)
 
 
+def _run_group(spark: SparkSession, feeds: DataFrame, tables, out: str, group: DataFrame) -> None:
+    feed_ingest(spark, feeds, tables, out)
+    fs = materialize_network(FeedSet(spark, tables))
+    write_layers(fs, out, group)
+    write_stop_documents(fs, out)
+    write_route_documents(fs, out)
+    write_reports(fs, out)
+
+
 def run_summary(spark: SparkSession, status: DataFrame, out: str) -> DataFrame:
     """(feed_id, output, n_rows) for every accepted feed, read back from storage."""
     accepted = status.where("accepted").select("feed_id")
     frames = []
     t = os.path.join(out, "tables")
     for name in ("routes_layer", "stops_layer"):
-        frames.append(read_or_empty(spark, os.path.join(t, name), "feed_id bigint")
+        frames.append(read_feeds(spark, os.path.join(t, name))
                       .groupBy("feed_id").agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows")))
     for name, _ in REPORTS:
         p = os.path.join(out, "reports", "tables", name)
-        frames.append(read_or_empty(spark, p, "feed_id bigint")
+        frames.append(read_feeds(spark, p)
                       .groupBy("feed_id").agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows")))
     doc = os.path.join(out, "reports", "report.md")
-    if os.path.exists(doc):
-        frames.append(spark.read.text(doc).groupBy("feed_id").agg(
-            F.lit("report_lines").alias("output"), F.count(F.lit(1)).alias("n_rows")))
+    frames.append(read_documents(spark, doc).groupBy("feed_id").agg(
+        F.lit("report_lines").alias("output"), F.count(F.lit(1)).alias("n_rows")))
     counts = reduce(DataFrame.unionByName, frames)
     grid = accepted.select("feed_id", F.explode(F.array(*[F.lit(o) for o in RUN_OUTPUTS])).alias("output"))
     return grid.join(counts, ["feed_id", "output"], "left").select(

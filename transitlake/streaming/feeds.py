@@ -8,9 +8,8 @@ Restarts are safe by construction:
 
 * the stream's checkpoint records which files were consumed, so a restart
   continues with the next file and never loses or repeats an archive;
-* every write of a batch is a dynamic overwrite of the partitions of the
-  feeds (or batch) it covers, so a batch that is re-run after a failure
-  rewrites exactly the same files.
+* every write of a batch replaces the stored rows of the feeds (or batch) it
+  covers, so a batch that is run again after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators.versions import accepted_versions
+from transitlake.operators.versions import accepted_versions, feed_version_upsert
 from transitlake.plans.feedset import FeedSet
-from transitlake.plans.jobs import feed_ingest, read_or_empty, restrict, write_partitioned
+from transitlake.plans.jobs import feed_ingest, restrict
+from transitlake.plans.store import read_feeds, read_or_empty, write_feeds
+from transitlake.session import stored
 from transitlake.sources.manifest import require_tables
 
 FEEDS_SCHEMA = ("feed_id bigint, source_id string, archive_name string, members array<string>, "
@@ -55,12 +56,12 @@ def feed_ingest_stream(spark: SparkSession, landing: str, tables, out: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = feed_ingest(spark, batch, _restricted(tables, batch), out)
-        write_partitioned(status, status_path)
+        write_feeds(status, status_path, batch)
 
     _run(_feed_stream(spark, landing, files_per_batch), handle, checkpoint)
-    return read_or_empty(spark, status_path, "feed_id bigint, accepted boolean, tables_loaded array<string>, "
+    return read_feeds(spark, status_path, "feed_id bigint, accepted boolean, tables_loaded array<string>, "
                                              "n_rows bigint, n_bad_vertices bigint").select(
-        F.col("feed_id").cast("bigint").alias("feed_id"), "accepted", "tables_loaded", "n_rows", "n_bad_vertices")
+        "feed_id", "accepted", "tables_loaded", "n_rows", "n_bad_vertices")
 
 
 def _restricted(tables, batch: DataFrame):
@@ -71,46 +72,36 @@ def reports_incremental_stream(spark: SparkSession, landing: str, tables, out: s
                                files_per_batch: int = 1) -> DataFrame:
     """Keep the stop-spacing report of each publisher's newest feed current.
 
-    Each micro-batch merges its accepted archives into the current-version
-    table (newest ``published_at`` per source, ties to the larger feed_id)
-    and computes the report only for feeds that became current. A late
-    archive of an older version never becomes current. Returns the report
+    Each micro-batch adds its accepted archives to the stored versions and
+    computes the report only for feeds that became current (newest
+    ``published_at`` per source, ties to the larger feed_id). The report rows
+    of the feeds they replace are dropped. A late archive of an older version
+    never becomes current. Returns the report
     rows of the current feed of every source.
     """
     versions = os.path.join(out, "versions")
     report = os.path.join(out, "stop_spacing")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_versions(spark, versions, before=batch_id)
-        arrived = accepted_versions(batch, require_tables(batch))
-        merged = (previous.unionByName(arrived)
-                  .groupBy("source_id").agg(F.max(F.struct("published_at", "feed_id")).alias("_m"))
-                  .select("source_id", F.col("_m.published_at").alias("published_at"),
-                          F.col("_m.feed_id").alias("feed_id")))
-        (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        previous = stored(current_versions(spark, versions, before=batch_id))
+        (accepted_versions(batch, require_tables(batch)).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(versions))
-        fresh = (spark.read.parquet(versions).where(F.col("batch_id") == batch_id)
-                 .join(previous.select("feed_id"), "feed_id", "left_anti")
-                 .select("source_id", "feed_id"))
+        now = stored(current_versions(spark, versions, before=batch_id + 1))
+        fresh = now.join(previous, "feed_id", "left_anti").select("source_id", "feed_id")
+        replaced = previous.join(now, "feed_id", "left_anti").select("feed_id")
         spacing = FeedSet(spark, restrict(tables, fresh.select("feed_id"))).stop_spacing
-        write_partitioned(spacing.join(fresh, "feed_id", "inner"), report)
+        write_feeds(spacing.join(fresh, "feed_id"), report, fresh.select("feed_id").union(replaced))
 
     _run(_feed_stream(spark, landing, files_per_batch), handle, checkpoint)
-    current = _latest_versions(spark, versions)
-    rows = read_or_empty(spark, report, "feed_id bigint, source_id string, route_id string, type string, "
+    rows = read_feeds(spark, report, "feed_id bigint, source_id string, route_id string, type string, "
                                         "stopsNumber bigint, Length double, stopsByRouteLength double")
-    return rows.join(current.select("source_id", "feed_id"), ["source_id", "feed_id"], "inner").select(
-        "source_id", F.col("feed_id").cast("bigint").alias("feed_id"), "route_id", "type", "stopsNumber",
+    return rows.select(
+        "source_id", "feed_id", "route_id", "type", "stopsNumber",
         "Length", "stopsByRouteLength")
 
 
-def _latest_versions(spark: SparkSession, versions: str, before: int | None = None) -> DataFrame:
-    """The current-version table as of the last batch (before ``before``)."""
-    empty = "source_id string, published_at timestamp, feed_id bigint"
-    if not os.path.exists(versions):
-        return spark.createDataFrame([], empty)
-    snaps = spark.read.parquet(versions)
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
-    last = snaps.agg(F.max("batch_id").alias("b"))
-    return snaps.join(last, snaps["batch_id"] == last["b"], "left_semi").select("source_id", "published_at", "feed_id")
+def current_versions(spark: SparkSession, versions: str, before: int) -> DataFrame:
+    """The newest stored version of each source as it was before a batch: (source_id, feed_id, published_at, n_versions)."""
+    arrived = read_or_empty(spark, lambda: spark.read.parquet(versions),
+                            "source_id string, feed_id bigint, published_at timestamp, batch_id bigint")
+    return feed_version_upsert(arrived.where(F.col("batch_id") < before))
