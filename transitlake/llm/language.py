@@ -94,10 +94,13 @@ def fit(docs: DataFrame, epochs: int = 6, rate: float = 1.0, seed: int = 1) -> L
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     ids = balanced_sample(known.select("doc_id", "lang"), "doc_id", "lang", FIT_ROWS)
     rows = (known.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-            .select("doc_id", "lang", counts("text").alias("c")).collect())
-    rows = sorted((r for r in rows if r.c.bucket), key=lambda r: (r.doc_id, r.lang))
-    languages = sorted({r.lang for r in rows}) or [UNKNOWN]
-    wanted = np.array([languages.index(r.lang) for r in rows], int)
+            .select("doc_id", "lang", counts("text").alias("c")).select("doc_id", "lang", "c.*").where("size(bucket) > 0")
+            .toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")]))
+    langs = rows["lang"].to_pylist()
+    languages = sorted(set(langs)) or [UNKNOWN]
+    wanted = np.array([languages.index(name) for name in langs], int)
+    bucket, times = (rows[c].combine_chunks().flatten().to_numpy() for c in ("bucket", "times"))
+    at = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["bucket"]).to_numpy())]).astype(int)
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     out = np.zeros((WIDTH, len(languages)), np.float32)
@@ -107,8 +110,8 @@ def fit(docs: DataFrame, epochs: int = 6, rate: float = 1.0, seed: int = 1) -> L
     def dense(chosen: np.ndarray) -> np.ndarray:
         x = np.zeros((len(chosen), BUCKETS), np.float32)
         for i, k in enumerate(chosen):
-            times = np.asarray(rows[k].c.times, np.float32)
-            x[i, rows[k].c.bucket] = times / times.sum()
+            own = slice(at[k], at[k + 1])
+            x[i, bucket[own]] = times[own] / times[own].sum()
         return x
 
     for epoch in range(epochs):
