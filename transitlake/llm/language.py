@@ -94,8 +94,10 @@ def fit(docs: DataFrame, epochs: int = 6, rate: float = 1.0, seed: int = 1) -> L
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     ids = balanced_sample(known.select("doc_id", "lang"), "doc_id", "lang", FIT_ROWS)
     rows = (known.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-            .select("doc_id", "lang", counts("text").alias("c")).select("doc_id", "lang", "c.*").where("size(bucket) > 0")
+            .select("doc_id", "lang", counts("text").alias("c")).select("doc_id", "lang", "c.*")
             .toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")]))
+    # Not a filter in Spark, which would count the subwords of all documents before the join.
+    rows = rows.filter(pc.greater(pc.list_value_length(rows["bucket"]), 0))
     langs = rows["lang"].to_pylist()
     languages = sorted(set(langs)) or [UNKNOWN]
     wanted = np.array([languages.index(name) for name in langs], int)
