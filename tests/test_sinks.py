@@ -97,3 +97,15 @@ def test_feed_document_order(fs):
     assert doc[:2] == ["## Transit system length in km", ""]
     assert doc[2].startswith("route_type_name") and doc[2].endswith("|routesNumber|lenghtKm")
     assert doc.count("----------") == 5
+
+
+def test_any_table_can_be_a_report(spark, tmp_path):
+    from transitlake.plans.jobs import export_reports
+    rows = [(1, "b|c", 10, None, True), (1, "a\r\nb", 9, 0.5, False), (1, "a\r\nb", 9, 0.5, False), (2, None, None, None, None)]
+    table = spark.createDataFrame(rows, "feed_id long, `odd.name` string, n int, x double, y boolean")
+    lines = export_reports({"mine": table}, str(tmp_path)).collect()
+    text = lambda feed, kind: [r.line for r in sorted(lines, key=lambda r: r.line_no) if (r.feed_id, r.format) == (feed, kind)]
+    assert text(1, "csv") == ["odd.name,n,x,y", '"a\r\nb",9,0.5,false', '"a\r\nb",9,0.5,false', "b|c,10,,true"]
+    assert text(1, "md") == ["odd.name|n |x  |y", ":-------|:-|:--|:----", "a b     |9 |0.5|false", "a b     |9 |0.5|false", "b\\|c    |10|   |true"]
+    assert text(2, "csv") == ["odd.name,n,x,y", ",,,"]
+    assert len(list((tmp_path / "custom" / "md").glob("report=mine/feed_id=*/part-*"))) == 2

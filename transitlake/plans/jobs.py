@@ -218,6 +218,14 @@ def network_reports(spark: SparkSession, tables, out: str) -> DataFrame:
         F.col("csv_lines").cast("bigint").alias("csv_lines"), F.col("md_lines").cast("bigint").alias("md_lines"))
 
 
+def export_reports(reps: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write any tables with feed_id as one CSV and one Markdown file per feed and report; return their lines."""
+    lines = stored(reports.custom_report_lines(reps))
+    for kind in ("csv", "md"):
+        maps.write_lines(lines.where(F.col("format") == kind), os.path.join(out, "custom", kind), ("report", "feed_id"))
+    return lines
+
+
 # --- everything ---------------------------------------------------------
 RUN_OUTPUTS = ["routes_layer", "stops_layer", "z_Transit_system_in_km", "z_RoutesNumber_by_types",
                "z_StopsNumber_by_Type", "z_StopsNumber_by_Route", "z_Stops_by_route_length", "report_lines"]

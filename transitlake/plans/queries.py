@@ -411,3 +411,45 @@ def route_line_parts(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.operators.components import route_line_parts as f
     fs = _fs(spark, root)
     return f(fs.route_line_union, fs.spatial_routes)
+
+
+def custom_reports_export(spark: SparkSession, root: str) -> DataFrame:
+    """Agencies, stop points and route type values, exported like any table that a user adds."""
+    from transitlake.plans.jobs import export_reports
+    reports = {"z_Agencies": _fs(spark, root).tables.agency, "z_Stop_points": stop_points(spark, root),
+               "z_Route_type_values": route_type_values(spark, root)}
+    return export_reports(reports, _run_dir(spark, "custom_reports"))
+
+
+# --- jobs on the archives themselves --------------------------------------
+def archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.archives import archive_ingest as job
+    return job(spark, spark.read.parquet(f"{root}/archives.parquet"), _run_dir(spark, "archive_ingest"))
+
+
+def archive_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.archives import archive_ingest_stream as job
+    from transitlake.sources.archives import ARCHIVE_SCHEMA
+    out = _run_dir(spark, "archive_stream")
+    arrivals = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", "archives.parquet").parquet(root)
+    return job(arrivals, out, f"{out}/stream-checkpoint")
+
+
+def archive_reports(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.archives import archive_reports as job
+    return job(spark, spark.read.parquet(f"{root}/archives.parquet"), _run_dir(spark, "archive_reports"))
+
+
+# --- service ----------------------------------------------------------------
+def daily_service_km(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.service import daily_service_km as f, service_days
+    fs = _fs(spark, root)
+    t = fs.tables
+    return f(t.trips, service_days(t.calendar, t.calendar_dates), fs.routes_with_type, S.shape_lengths(fs.shape_points))
+
+
+def route_frequency(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.service import route_frequency as f, service_days
+    fs = _fs(spark, root)
+    t = fs.tables
+    return f(t.trips, t.stop_times, service_days(t.calendar, t.calendar_dates), fs.routes_with_type)

@@ -20,22 +20,36 @@ from transitlake.operators.reports import REPORT_COLUMNS, REPORT_ORDER_KEY, REPO
 RULE = "----------"
 
 
+def _named(c: str) -> Column:
+    """A column whatever characters its name has."""
+    return F.col("`" + c.replace("`", "``") + "`")
+
+
 def _cell(df: DataFrame, c: str) -> Column:
     if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-        return plain_number(F.col(c))
-    return F.col(c).cast("string")
+        return plain_number(_named(c))
+    return _named(c).cast("string")
 
 
-def report_cells(name: str, df: DataFrame) -> DataFrame:
-    """(feed_id, position, cells) with the report's cells as text, in display order."""
-    cols = REPORT_COLUMNS[name]
-    key = REPORT_ORDER_KEY[name]
-    w = Window.partitionBy("feed_id").orderBy(
-        F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in cols if c != key])
+def table_cells(df: DataFrame, cols: list[str], order: list[str]) -> DataFrame:
+    """(feed_id, position, cells) with the cells as text, numbered within each feed by ``order``."""
+    w = Window.partitionBy("feed_id").orderBy(*[_named(c).asc_nulls_first() for c in order])
     return df.select("feed_id", F.row_number().over(w).alias("position"),
                      F.array(*[F.coalesce(_cell(df, c), F.lit("")) for c in cols]).alias("cells"))
 
 
+def report_cells(name: str, df: DataFrame) -> DataFrame:
+    """:func:`table_cells` of one of the five reports, in display order."""
+    cols, key = REPORT_COLUMNS[name], REPORT_ORDER_KEY[name]
+    return table_cells(df, cols, [key, *[c for c in cols if c != key]])
+
+
+def _csv_lines(cells: DataFrame) -> DataFrame:
+    """(feed_id, line_no, line) of the rows below a CSV header."""
+    return cells.select("feed_id", (F.col("position") + 1).cast("int").alias("line_no"),
+                        F.array_join(F.transform("cells", csv_field), ",").alias("line"))
+
+
 def _feed_reports(reports: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
     """Every (feed_id, report) pair that gets a file: each feed has all five."""
     names = F.explode(F.array(*[F.lit(n) for n in reports]))
@@ -46,10 +60,7 @@ def reports_csv(reports: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
     """CSV lines of each report of each feed: header first, then the rows."""
     frames = []
     for name, df in reports.items():
-        cells = report_cells(name, df)
-        frames.append(cells.select(
-            "feed_id", F.lit(name).alias("report"), (F.col("position") + 1).cast("int").alias("line_no"),
-            F.array_join(F.transform("cells", lambda v: csv_field(v)), ",").alias("line")))
+        frames.append(_csv_lines(report_cells(name, df)).select("feed_id", F.lit(name).alias("report"), "line_no", "line"))
     header = _feed_reports(reports, feeds).select(
         "feed_id", "report", F.lit(1).alias("line_no"), _header_line(",").alias("line"))
     return reduce(DataFrame.unionByName, frames, header)
@@ -60,37 +71,55 @@ def _header_line(sep: str) -> Column:
     return mapping[F.col("report")]
 
 
-def report_markdown(reports: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
-    """Left-aligned Markdown pipe table of each report of each feed.
+def _markdown_lines(cells: DataFrame, cols: list[str], feeds: DataFrame) -> DataFrame:
+    """(feed_id, line_no, line): header, rule and rows of a table for each of ``feeds``.
 
     Column widths are the widest of the header and the cells per feed; every
     column but the last is padded. Widths come from one aggregation joined
     back to the rows, so no table is gathered in one place.
     """
+    n = len(cols)
+    widths = cells.groupBy("feed_id").agg(
+        *[F.max(F.length(F.col("cells")[i])).alias(f"w{i}") for i in range(n)])
+    base = feeds.join(widths, "feed_id", "left").select(
+        "feed_id", *[F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(cols[i]))).alias(f"w{i}")
+                     for i in range(n)])
+
+    def line(values: list[Column]) -> Column:
+        padded = [F.rpad(values[i], F.col(f"w{i}"), " ") if i < n - 1 else values[i] for i in range(n)]
+        return F.concat_ws("|", *padded)
+
+    head = base.select("feed_id", F.lit(1).alias("line_no"), line([F.lit(c) for c in cols]).alias("line"))
+    rule = base.select("feed_id", F.lit(2).alias("line_no"), F.concat_ws("|", *[
+        F.concat(F.lit(":"), F.repeat(F.lit("-"), F.col(f"w{i}") - 1)) for i in range(n)]).alias("line"))
+    body = cells.join(base, "feed_id", "inner").select(
+        "feed_id", (F.col("position") + 2).cast("int").alias("line_no"), line([F.col("cells")[i] for i in range(n)]).alias("line"))
+    return reduce(DataFrame.unionByName, [head, rule, body])
+
+
+def report_markdown(reports: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
+    """Left-aligned Markdown pipe table of each report of each feed."""
+    return reduce(DataFrame.unionByName, [
+        _markdown_lines(report_cells(name, df), REPORT_COLUMNS[name], feeds).select("feed_id", F.lit(name).alias("report"), "line_no", "line")
+        for name, df in reports.items()])
+
+
+def custom_report_lines(reports: dict[str, DataFrame]) -> DataFrame:
+    """(feed_id, report, format, line_no, line) of any tables with feed_id, as ``csv`` and ``md``.
+
+    Rows are ordered by all columns from left to right. Only feeds with rows get lines.
+    In Markdown a pipe is escaped and a line break becomes a space.
+    """
     frames = []
     for name, df in reports.items():
-        cols = REPORT_COLUMNS[name]
-        n = len(cols)
-        cells = report_cells(name, df)
-        widths = cells.groupBy("feed_id").agg(
-            *[F.max(F.length(F.col("cells")[i])).alias(f"w{i}") for i in range(n)])
-        base = feeds.join(widths, "feed_id", "left").select(
-            "feed_id", *[F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(cols[i]))).alias(f"w{i}")
-                         for i in range(n)])
-
-        def line(values: list[Column]) -> Column:
-            padded = [F.rpad(values[i], F.col(f"w{i}"), " ") if i < n - 1 else values[i] for i in range(n)]
-            return F.concat_ws("|", *padded)
-
-        head = base.select("feed_id", F.lit(1).alias("line_no"), line([F.lit(c) for c in cols]).alias("line"))
-        rule = base.select("feed_id", F.lit(2).alias("line_no"), F.concat_ws("|", *[
-            F.concat(F.lit(":"), F.repeat(F.lit("-"), F.col(f"w{i}") - 1)) for i in range(n)]).alias("line"))
-        body = cells.join(base, "feed_id", "inner").select(
-            "feed_id", (F.col("position") + 2).alias("line_no"),
-            line([F.col("cells")[i] for i in range(n)]).alias("line"))
-        frames.append(reduce(DataFrame.unionByName, [head, rule, body])
-                      .select("feed_id", F.lit(name).alias("report"),
-                              F.col("line_no").cast("int").alias("line_no"), "line"))
+        cols = [c for c in df.columns if c != "feed_id"]
+        feeds = df.select("feed_id").distinct()
+        cells = table_cells(df, cols, cols)
+        header = feeds.select("feed_id", F.lit(1).alias("line_no"), F.array_join(F.array(*[csv_field(F.lit(c)) for c in cols]), ",").alias("line"))
+        flat = F.transform("cells", lambda v: F.replace(F.regexp_replace(v, "\r\n|\r|\n", " "), F.lit("|"), F.lit("\\|")))
+        plain = [c.replace("|", "\\|") for c in cols]
+        for kind, lines in (("csv", header.unionByName(_csv_lines(cells))), ("md", _markdown_lines(cells.withColumn("cells", flat), plain, feeds))):
+            frames.append(lines.select("feed_id", F.lit(name).alias("report"), F.lit(kind).alias("format"), "line_no", "line"))
     return reduce(DataFrame.unionByName, frames)
 
 

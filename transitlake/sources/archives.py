@@ -1,118 +1,120 @@
 """Reading feed archives: zip files of headed CSV tables.
 
-Archives are read with the ``binaryFile`` source, so each archive is one row
-and archives are spread over the executors. A zip cannot be split, so one
-archive is the unit of parallelism; ``binaryFile`` holds at most 2 GB per
-file. Members are written to a staging folder that all executors share,
-under ``<staging>/<archive name>/<base name>`` only: a member path such as
-``../x.txt`` can never leave the staging folder.
-
-Tables are then read with Spark's CSV reader, all columns as text and bound
-by header name: files with the same header are read together, and the groups
-are unioned by name, so column order may differ between feeds.
+An archive comes as one row with its content, so archives are spread over the executors.
+A zip cannot be split: one archive is read by one task, record by record. Nothing is ever
+written under a member's own path, so a path such as ``../x.txt`` leads nowhere. Records
+are kept as JSON by column name, since files of one table differ in columns and order.
 """
 
 from __future__ import annotations
 
+import csv
 import io
-import os
+import json
+import lzma
+import struct
+import sys
 import zipfile
-from functools import reduce
-from typing import Iterator
+import zlib
+from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.tables import FEED_COLUMNS, bind_columns
-
-MANIFEST_SCHEMA = ("archive_name string, position int, file_name string, size_bytes bigint, "
-                   "base_name string, table_name string, staged_path string, header string, error string")
-
-
-def _table_of(base: str) -> str | None:
-    if base.endswith(".txt") and not base.startswith(".") and len(base) > 4:
-        return base[:-4]
-    return None
-
-
-def _extract_partition(staging: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                archive = os.path.basename(path)
-                try:
-                    zf = zipfile.ZipFile(io.BytesIO(content))
-                    infos = zf.infolist()
-                except zipfile.BadZipFile as exc:
-                    out.append((archive, None, None, None, None, None, None, None, f"bad archive: {exc}"))
-                    continue
-                folder = os.path.join(staging, archive)
-                os.makedirs(folder, exist_ok=True)
-                for pos, info in enumerate(infos):
-                    base = info.filename.rsplit("/", 1)[-1]
-                    table = _table_of(base)
-                    staged, header = None, None
-                    if table is not None and not info.is_dir():
-                        staged = os.path.join(folder, base)
-                        with zf.open(info) as src, open(staged, "wb") as dst:
-                            first = src.readline()
-                            dst.write(first)
-                            while chunk := src.read(1 << 20):
-                                dst.write(chunk)
-                        header = first.decode("utf-8-sig", errors="replace").strip("\r\n")
-                    out.append((archive, pos, info.filename, info.file_size, base, table, staged, header, None))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
-    return run
-
-
-def extract_archives(spark: SparkSession, archives: str, staging: str) -> DataFrame:
-    """Unpack every archive matching ``archives`` into ``staging``; return the manifest.
-
-    One row per member: archive_name, position, file_name, size_bytes,
-    base_name, table_name (NULL for members that load nothing), staged_path,
-    the member's header line, and an error for archives that cannot be read.
-    The manifest is written next to the staged files and read back, so the
-    extraction runs once.
+from transitlake.tables import FEED_COLUMNS
+
+# The functions travel with the tasks, so the executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ARCHIVE_SCHEMA = "archive_id bigint, path string, received_at timestamp, content binary"
+RECORD_SCHEMA = "archive_id bigint, status string, record string, table_name string"
+RECORDS_PER_BATCH = 10_000
+#: What reading a damaged zip can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+
+
+def table_members(names: list[str]) -> dict[str, str]:
+    """The member that each table loads from: of several, the one outside any folder."""
+    members: dict[str, str] = {}
+    for name in sorted(names, key=lambda n: (n.count("/"), n)):
+        base = name.rsplit("/", 1)[-1]
+        if base.endswith(".txt") and not base.startswith("."):
+            members.setdefault(base[:-4], name)
+    return members
+
+
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[str]:
+    """Each record below the header as JSON of its fields that aren't empty."""
+    with io.TextIOWrapper(archive.open(member), "utf-8-sig", errors="replace", newline="") as text:
+        rows = (row for row in csv.reader(text) if row)
+        header = [name.strip() for name in next(rows, [])]
+        for row in rows:
+            fields = {name: value for name, value in zip(header, row, strict=False) if value != ""}
+            yield json.dumps(fields, sort_keys=True, ensure_ascii=False)
+
+
+def _read_archive(content: pa.Buffer | None) -> Iterator[tuple[str, str | None, str | None]]:
+    """(status, table, record); one row without a record for each table, or for a refused archive."""
+    try:
+        archive = zipfile.ZipFile(pa.BufferReader(content or b""))
+        damaged = archive.testzip()
+    except DAMAGE:
+        damaged = "archive"
+    if damaged is not None:
+        yield "unreadable", None, None
+        return
+    members = table_members(archive.namelist())
+    if "shapes" not in members:
+        yield "no_shapes", None, None
+        return
+    for table, member in members.items():
+        yield "accepted", table, None
+        for record in _records(archive, member):
+            yield "accepted", table, record
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for archive_id, content in zip(*batch.columns, strict=True):
+            for rows in batched(_read_archive(content.as_buffer()), RECORDS_PER_BATCH):
+                status, table, record = (pa.array(column, pa.string()) for column in zip(*rows, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array([archive_id.as_py()] * len(rows), pa.int64()), status, record, table],
+                                                 ["archive_id", "status", "record", "table_name"])
+
+
+def unpack_archives(archives: DataFrame, path: str) -> DataFrame:
+    """All records of the archives (archive_id, content), unpacked once into the new folder ``path``.
+
+    Columns: archive_id, status (``accepted``, ``no_shapes`` or ``unreadable``), table_name
+    and record. Each table of an accepted archive has one row without a record, so empty
+    tables show; a refused archive has one row with neither.
     """
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
-    manifest = files.mapInPandas(_extract_partition(staging), MANIFEST_SCHEMA)
-    path = os.path.join(staging, "_manifest")
-    manifest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    (archives.select("archive_id", "content").mapInArrow(_unpack, RECORD_SCHEMA)
+     .write.partitionBy("table_name").parquet(path))
+    return archives.sparkSession.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def _member_key(path):
-    """``<archive name>/<base name>``: the part of a staged path that is unique."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+def table_schema(table: str) -> str:
+    """Columns of a stored archive table: the usual ones as text, and any others in a map."""
+    return ", ".join(["feed_id bigint", *[f"{c} string" for c in FEED_COLUMNS.get(table, [])], "other_fields map<string,string>"])
 
 
-def read_staged_table(spark: SparkSession, manifest: DataFrame, feeds: DataFrame, table: str) -> DataFrame:
-    """One feed table from all staged archives, every column as text, bound by name.
+def archive_table(records: DataFrame, table: str) -> DataFrame:
+    """Distinct records of one of the usual tables, bound by column name; archives are feeds."""
+    known = FEED_COLUMNS[table]
+    rows = records.where((F.col("table_name") == table) & F.col("record").isNotNull()).select("archive_id", "record").distinct()
+    fields = F.from_json("record", "map<string,string>")
+    return (rows.select(F.col("archive_id").alias("feed_id"), fields.alias("f"))
+            .select("feed_id", *[F.try_element_at("f", F.lit(c)).alias(c) for c in known],
+                    F.map_filter("f", lambda k, _: ~k.isin(known)).alias("other_fields")))
 
-    ``feeds`` maps archive_name to feed_id. Files are grouped by header line;
-    the list of distinct headers is small (one per file layout), and each
-    group is one CSV scan.
-    """
-    members = (manifest.where(F.col("table_name") == table)
-               .join(feeds.select("archive_name", "feed_id"), "archive_name", "inner")
-               .select("feed_id", "staged_path", "header"))
-    groups = {}
-    for row in members.select("header", "staged_path").collect():
-        groups.setdefault(row.header, []).append(row.staged_path)
-    frames = []
-    for header, paths in groups.items():
-        names = [h.strip().strip('"') for h in header.split(",")]
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .schema(schema).csv(paths)
-              .withColumn("_member", _member_key(F.col("_metadata.file_path"))))
-        frames.append(df)
-    if not frames:
-        cols = ", ".join(["feed_id bigint"] + [f"{c} string" for c in FEED_COLUMNS.get(table, [])])
-        return spark.createDataFrame([], cols)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    keys = members.select("feed_id", _member_key(F.col("staged_path")).alias("_member"))
-    tagged = rows.join(keys, "_member", "inner").drop("_member")
-    return bind_columns(tagged, table) if table in FEED_COLUMNS else tagged
+
+def other_tables(records: DataFrame) -> DataFrame:
+    """Distinct records of all tables beyond the usual ones: feed_id, table_name and a map of the fields."""
+    rows = records.where(~F.col("table_name").isin(list(FEED_COLUMNS)) & F.col("record").isNotNull())
+    return rows.select("archive_id", "table_name", "record").distinct().select(
+        F.col("archive_id").alias("feed_id"), "table_name", F.from_json("record", "map<string,string>").alias("other_fields"))
