@@ -30,3 +30,9 @@ def test_mid_latitude_close_for_short_segments(spark):
     rows = df.select("m", mid_latitude_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("x")).collect()
     for r in rows:
         assert r.x == pytest.approx(r.m, rel=1e-6)
+
+
+def test_nearly_antipodal_points_stay_within_a_percent(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 179.7, 0.5), (0.0, 0.3, 179.9, -0.2)], "a double, b double, c double, d double")
+    for r in with_geodesic_m(df, "a", "b", "c", "d").collect():
+        assert r.length_m == pytest.approx(19_970_000, rel=0.01)

@@ -68,3 +68,20 @@ def test_multilinestring_covers_merged_length(fs, spark):
     lengths = {r.route_id: r.length_m for r in fs.route_geodesic_length.collect()}
     for rid, t in total.items():
         assert t == pytest.approx(lengths[rid], abs=1e-6)
+
+
+def test_long_steep_and_finely_written_segments_are_cut_where_vertices_lie_on_them(spark):
+    from transitlake.operators.network import route_line_union
+    lines = {
+        "around": [(-170.0, -80.0, 170.0, 80.0), (0.0, 0.0, 17.0, 8.0), (0.0, 0.0, 17.0, 8.0000001)],
+        "steep": [(1.0, 0.0, 1.0000002, 2.0), (1.0000001, 1.0, 1.5, 1.0)],
+        "fine": [(0.0, 0.0, 0.00000003, 0.00000003), (0.00000001, 0.00000001, 0.1, 0.0), (0.00000001, 0.00000002, 0.1, 0.0)],
+    }
+    rows = [(1, name, *s) for name, part in lines.items() for s in part]
+    df = spark.createDataFrame(rows, "feed_id long, route_id string, lon1 double, lat1 double, lon2 double, lat2 double")
+    pieces = {}
+    for r in route_line_union(df).collect():
+        pieces.setdefault(r.route_id, set()).add((r.lon1, r.lat1, r.lon2, r.lat2))
+    assert pieces["around"] == {(-170.0, -80.0, 0.0, 0.0), (0.0, 0.0, 17.0, 8.0), (17.0, 8.0, 170.0, 80.0), (0.0, 0.0, 17.0, 8.0000001)}
+    assert {(1.0, 0.0, 1.0000001, 1.0), (1.0000001, 1.0, 1.0000002, 2.0)} < pieces["steep"] and len(pieces["steep"]) == 3
+    assert (0.0, 0.0, 0.00000001, 0.00000001) in pieces["fine"] and len(pieces["fine"]) == 4

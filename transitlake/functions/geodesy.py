@@ -28,6 +28,9 @@ WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 # Vincenty converges linearly with a factor of about f, so five iterations
 # leave an error far below a millimetre for any non-antipodal pair.
 VINCENTY_ITERATIONS = 5
+# Radians that one more iteration may still move the longitude, about a centimetre.
+CONVERGED = 2e-9
+MEAN_RADIUS = (2 * WGS84_A + WGS84_B) / 3
 
 
 def _wrapped_delta_lon(lon1: Column, lon2: Column) -> Column:
@@ -41,9 +44,9 @@ def with_geodesic_m(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
     """Add ``out``: the geodesic distance in metres between two points.
 
     Coincident points give 0. Nearly antipodal points, where the method does
-    not converge, still give a finite value after the fixed iterations. Each
-    iteration is two projections: the spherical terms of the current lambda,
-    then the next lambda from them.
+    not converge, get the distance on a sphere of the mean radius, which is
+    right to 0.6 percent. Each iteration is two projections: the spherical terms
+    of the current lambda, then the next lambda from them.
     """
     f = WGS84_F
     t = "__vx_"  # prefix of the working columns, dropped at the end
@@ -67,26 +70,29 @@ def with_geodesic_m(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
             *base,
             F.sqrt(F.pow(c("cU2") * sl, 2)
                    + F.pow(c("cU1") * c("sU2") - c("sU1") * c("cU2") * cl, 2)).alias(t + "sS"),
-            (c("sU1") * c("sU2") + c("cU1") * c("cU2") * cl).alias(t + "cS"),
+            (c("sU1") * c("sU2") + c("cU1") * c("cU2") * cl).alias(t + "cS"), lam_col.alias(t + "last"),
             (c("cU1") * c("cU2") * sl).alias(t + "num"))
         s_a = F.when(c("sS") == 0, F.lit(0.0)).otherwise(c("num") / c("sS"))
         return frame.select(
-            *base, t + "sS", t + "cS", F.atan2(c("sS"), c("cS")).alias(t + "S"), s_a.alias(t + "sA"),
+            *base, t + "last", t + "sS", t + "cS", F.atan2(c("sS"), c("cS")).alias(t + "S"), s_a.alias(t + "sA"),
             (1 - s_a * s_a).alias(t + "c2A"))
 
     def cos2m() -> Column:
         return F.when(c("c2A") == 0, F.lit(0.0)).otherwise(c("cS") - 2 * c("sU1") * c("sU2") / c("c2A"))
 
-    for _ in range(VINCENTY_ITERATIONS):
-        d = terms(d, lam)
+    def next_lam() -> Column:
         cc = (f / 16) * c("c2A") * (4 + f * (4 - 3 * c("c2A")))
         m = cos2m()
-        d = d.select(*base, (c("L") + (1 - cc) * f * c("sA")
-                             * (c("S") + cc * c("sS") * (m + cc * c("cS") * (-1 + 2 * m * m)))).alias(t + "lam"))
+        return c("L") + (1 - cc) * f * c("sA") * (c("S") + cc * c("sS") * (m + cc * c("cS") * (-1 + 2 * m * m)))
+
+    for _ in range(VINCENTY_ITERATIONS):
+        d = terms(d, lam).select(*base, next_lam().alias(t + "lam"))
         lam = c("lam")
 
     d = terms(d, lam)
+    angle = F.acos(F.greatest(F.lit(-1.0), c("sU1") * c("sU2") + c("cU1") * c("cU2") * F.cos(c("L"))))
     d = d.select(*cols, t + "S", t + "sS", t + "cS", cos2m().alias(t + "c2M"),
+                 F.when(F.abs(next_lam() - c("last")) > CONVERGED, MEAN_RADIUS * angle).alias(t + "far"),
                  (c("c2A") * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)).alias(t + "u2"))
     u = c("u2")
     big_a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
@@ -96,7 +102,7 @@ def with_geodesic_m(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
         m + big_b / 4 * (c("cS") * (-1 + 2 * m * m)
                          - big_b / 6 * m * (-3 + 4 * c("sS") * c("sS")) * (-3 + 4 * m * m)))
     dist = F.when(c("sS") == 0, F.lit(0.0)).otherwise(WGS84_B * big_a * (c("S") - delta_sigma))
-    return d.select(*cols, dist.alias(out))
+    return d.select(*cols, F.coalesce(c("far"), dist).alias(out))
 
 
 def mid_latitude_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:

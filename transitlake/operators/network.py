@@ -9,10 +9,10 @@ The merge is relational:
 1. every line becomes segments; each segment's ends are ordered so that the
    smaller (lon, lat) comes first, and copies per route are removed;
 2. each segment is joined to the route's vertices that lie exactly on it,
-   strictly between its ends. The test is exact: coordinates are scaled to
-   integers of 1e-7 degree and collinearity compares two 64-bit products.
-   The join key is a grid cell, so a vertex only meets the segments passing
-   through its cell -- not every segment of the route;
+   strictly between its ends. The test is exact: collinearity compares two
+   decimal products. The join key is a grid cell, so a vertex only meets the
+   segments passing through its cell -- not every segment of the route. Longer
+   segments use larger cells, so none passes through many;
 3. each segment is cut at those vertices and the resulting pieces are made
    distinct per route. Overlapping stretches now consist of identical
    pieces, so each counts once.
@@ -30,13 +30,27 @@ from transitlake.functions.geodesy import mid_latitude_m, with_geodesic_m
 ROUTE_KEY = ["feed_id", "route_id"]
 PIECE_COLS = ["lon1", "lat1", "lon2", "lat2"]
 
-# Coordinates are compared as integers of 1e-7 degree: exact for any value
-# written with up to seven decimals, and the collinearity products stay
-# within 64 bits over the whole globe.
+# Grid cells are counted in integers of 1e-7 degree.
 SCALE = 10_000_000
 # Grid cell edge for the vertex-on-segment join, in 1e-7 degree (0.005 deg,
 # about 500 m): a typical segment crosses one or two cells.
 CELL = 50_000
+# Each level's cells are so many times as wide as the last one's. A segment
+# uses the first level at which it spans no more cells than this.
+WIDER = 16
+# Enough levels for a segment around the globe.
+LEVELS = 5
+# Units by which a segment's path is widened, so that rounding loses no cell.
+MARGIN = 2
+# Coordinates with up to 14 decimals: products of their differences fit 38 digits.
+EXACT = "decimal(17,14)"
+# More than rounding can add to a product of two coordinate differences.
+ROUNDING = 1e-9
+
+
+def _cell_width(level: str) -> Column:
+    """Edge of a level's grid cells in 1e-7 degree."""
+    return F.element_at(F.array(*[F.lit(CELL * WIDER ** k) for k in range(LEVELS)]), F.col(level) + 1)
 
 
 def _scaled(c: Column) -> Column:
@@ -83,17 +97,20 @@ def _segment_cells(seg: DataFrame, group_key: list[str]) -> DataFrame:
     """Every grid cell a segment passes through, one row per (segment, cell).
 
     Walks the segment column by column; within a column the rows run from
-    the segment's lowest to highest point there, widened by one unit so
-    rounding can never lose a cell.
+    the segment's lowest to highest point there, widened so that rounding can
+    never lose a cell.
     """
     s = seg.select(*group_key, *PIECE_COLS,
                    _scaled(F.col("lon1")).alias("x1"), _scaled(F.col("lat1")).alias("y1"),
                    _scaled(F.col("lon2")).alias("x2"), _scaled(F.col("lat2")).alias("y2"))
+    span = F.greatest(F.col("x2") - F.col("x1"), F.abs(F.col("y2") - F.col("y1")))
+    level = sum((span > CELL * WIDER ** k).cast("int") for k in range(1, LEVELS))
+    s = s.withColumn("level", level).withColumn("cell", _cell_width("level"))
     # x1 <= x2 because the ends are ordered by lon first.
-    s = s.select("*", F.explode(F.sequence(F.floor(F.col("x1") / CELL),
-                                           F.floor(F.col("x2") / CELL))).alias("cx"))
-    xa = F.greatest(F.col("x1"), F.col("cx") * CELL)
-    xb = F.least(F.col("x2"), (F.col("cx") + 1) * CELL - 1)
+    s = s.select("*", F.explode(F.sequence(F.floor((F.col("x1") - MARGIN) / F.col("cell")),
+                                           F.floor((F.col("x2") + MARGIN) / F.col("cell")))).alias("cx"))
+    within = lambda x: F.greatest(F.col("x1"), F.least(F.col("x2"), x))
+    xa, xb = within(F.col("cx") * F.col("cell") - MARGIN), within((F.col("cx") + 1) * F.col("cell") + MARGIN)
     dx = (F.col("x2") - F.col("x1")).cast("double")
     slope = (F.col("y2") - F.col("y1")).cast("double") / dx
 
@@ -102,10 +119,32 @@ def _segment_cells(seg: DataFrame, group_key: list[str]) -> DataFrame:
 
     ylo = F.when(dx == 0, F.least("y1", "y2")).otherwise(F.least(y_at(xa), y_at(xb)))
     yhi = F.when(dx == 0, F.greatest("y1", "y2")).otherwise(F.greatest(y_at(xa), y_at(xb)))
-    s = s.select("*", F.floor((ylo - 1) / CELL).alias("cy_lo"), F.floor((yhi + 1) / CELL).alias("cy_hi"))
-    s = s.select(*group_key, *PIECE_COLS, "x1", "y1", "x2", "y2", "cx",
-                 F.explode(F.sequence("cy_lo", "cy_hi")).alias("cy"))
-    return s
+    s = s.select("*", F.floor((ylo - MARGIN) / F.col("cell")).alias("cy_lo"), F.floor((yhi + MARGIN) / F.col("cell")).alias("cy_hi"))
+    return s.select(*group_key, *PIECE_COLS, "level", "cx", F.explode(F.sequence("cy_lo", "cy_hi")).alias("cy"))
+
+
+def _vertex_cells(verts: DataFrame, seg_cells: DataFrame, group_key: list[str]) -> DataFrame:
+    """The grid cell of each vertex, at every level that a segment of its group uses."""
+    levels = seg_cells.where("level > 0").select(*group_key, "level").distinct()
+    verts = verts.withColumn("level", F.lit(0)).unionByName(verts.join(levels, group_key))
+    return verts.select("*", *[F.floor(_scaled(F.col(c)) / _cell_width("level")).alias(k) for c, k in (("lon", "cx"), ("lat", "cy"))])
+
+
+def _on_segment() -> Column:
+    """Whether (lon, lat) lies on a segment, strictly between its ends.
+
+    The box and a rough product pass over nearly all pairs; decimals decide the rest.
+    """
+    def product(kind: str) -> tuple[Column, Column]:
+        x, y, x1, y1, x2, y2 = (F.col(c).cast(kind) for c in ("lon", "lat", *PIECE_COLS))
+        return (x - x1) * (y2 - y1), (y - y1) * (x2 - x1)
+
+    rough, exact = product("double"), product(EXACT)
+    return (F.col("lon").between(F.col("lon1"), F.col("lon2"))
+            & F.col("lat").between(F.least("lat1", "lat2"), F.greatest("lat1", "lat2"))
+            & (F.abs(rough[0] - rough[1]) < ROUNDING) & (exact[0] == exact[1])
+            & ~((F.col("lon") == F.col("lon1")) & (F.col("lat") == F.col("lat1")))
+            & ~((F.col("lon") == F.col("lon2")) & (F.col("lat") == F.col("lat2"))))
 
 
 def route_line_union(route_segments: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
@@ -126,22 +165,10 @@ def line_union(all_seg: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFram
     and their vertices), so a caller with a large input passes them stored.
     """
     seg = _non_zero(all_seg)
-    verts = segment_vertices(all_seg, group_key).select(
-        *group_key, "lon", "lat",
-        _scaled(F.col("lon")).alias("x"), _scaled(F.col("lat")).alias("y"))
-    verts = verts.select("*", F.floor(F.col("x") / CELL).alias("cx"),
-                         F.floor(F.col("y") / CELL).alias("cy"))
     cells = _segment_cells(seg, group_key)
-    on_segment = (
-        ((F.col("x") - F.col("x1")) * (F.col("y2") - F.col("y1"))
-         == (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")))
-        & F.col("x").between(F.col("x1"), F.col("x2"))
-        & F.col("y").between(F.least("y1", "y2"), F.greatest("y1", "y2"))
-        & ~((F.col("x") == F.col("x1")) & (F.col("y") == F.col("y1")))
-        & ~((F.col("x") == F.col("x2")) & (F.col("y") == F.col("y2")))
-    )
-    cuts = (cells.join(verts, [*group_key, "cx", "cy"], "inner")
-            .where(on_segment)
+    verts = _vertex_cells(segment_vertices(all_seg, group_key), cells, group_key)
+    cuts = (cells.join(verts, [*group_key, "level", "cx", "cy"], "inner")
+            .where(_on_segment())
             .select(*group_key, *PIECE_COLS, F.col("lon").alias("plon"), F.col("lat").alias("plat")))
     ends = seg.select(*group_key, *PIECE_COLS,
                       F.explode(F.array(F.struct(F.col("lon1").alias("plon"), F.col("lat1").alias("plat")),
