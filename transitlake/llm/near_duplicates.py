@@ -133,7 +133,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
             .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "size", "branches")).alias("one"))
             .select("node", "copies", "one.*"))
     groups = _candidate_groups(sets.select("node", F.explode("branches").alias("branch")))
-    chosen = _blocks(sets.drop("branches").join(groups, "node"))
+    chosen = _blocks(sets.drop("branches").join(groups, "node"), threshold)
     texts = docs.withColumn("text_key", F.xxhash64("text"))
     tiled = texts.join(chosen, ["id", "text_key"]).dropDuplicates(["group", "low", "high", "node"])
 
@@ -156,13 +156,13 @@ def _candidate_groups(branches: DataFrame) -> DataFrame:
     return star_labels(edges).withColumnRenamed("label", "group")
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
+def _blocks(nodes: DataFrame, threshold: float) -> DataFrame:
     """Each node with the tiles (group, low, high) that it is verified in, and its block.
 
     A group that fits is one tile. A larger one is cut by size, in steps so wide that
     similar sets lie in the same or neighbouring steps, and each step into blocks.
     """
-    step = F.floor(F.log(F.col("size")) / -np.log(THRESHOLD - 0.01)).cast("int")
+    step = F.floor(F.log(F.col("size")) / -np.log(threshold - 0.01)).cast("int")
     nodes = nodes.withColumn("step", step)
     need = F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count(F.lit(1)) / BLOCK_ROWS)).cast("int")
     steps = nodes.groupBy("group", "step").agg(need.alias("blocks"), F.sum("size").alias("grams"), F.count(F.lit(1)).alias("n"))
