@@ -44,6 +44,18 @@ def test_leaks_of_edited_items(spark, documents):
     assert decontaminate.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_that_outnumber_whole_copies(spark, documents):
+    word = lambda k: f"w{k}"
+    items = [[word(100 * k + n) for n in range(15)] for k in range(2)]
+    noise = lambda k: [word(10_000 + 20 * k + n) for n in range(9)]
+    edited = lambda item: [*item[:7], "changed", *item[8:]]
+    # The first item stands in 10 documents, the second in 1,000; all copies are edited.
+    docs = documents([(k, " ".join(noise(k) + edited(items[k >= 10]) + noise(k))) for k in range(1010)] + [(2000, " ".join(noise(2000)))])
+    benchmark = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(k, int(k >= 10)) for k in range(1010)}
+    assert [r.doc_id for r in decontaminate.remove_leaks(docs, benchmark).collect()] == [2000]
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(8)
     rows = [(k, rnd.choice(["a", "b", "c", "c", "c", None]), rnd.choice([0, 3, 50, 50, 900, None])) for k in range(3000)]

@@ -1,9 +1,10 @@
 """Benchmark items inside training documents, also edited or paraphrased ones.
 
-Runs of four words that a document shares with an item are seeds, if they are rare in
-the corpus by the item's own standard. Around each seed the passage is aligned with the
-item, word by word, by the Smith-Waterman method. The alignment's score, as a share of a
-perfect copy's, says how much of the item the passage holds.
+All runs of four words that a document shares with an item are seeds, however frequent
+they are: many copies of an item make its own runs frequent. A passage around a seed that
+has too few of the item's words to count as a leak is passed over. The others are aligned
+with the item, word by word, by the Smith-Waterman method. The alignment's score, as a
+share of a perfect copy's, says how much of the item the passage holds.
 
 Words are compared without case and ASCII punctuation.
 """
@@ -18,18 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.words import blocks, gram_starts, grams, pieces, read_words
+from transitlake.llm.words import gram_starts, grams, pieces, read_words
 from transitlake.session import stored
 
 GRAM = 4
-#: A seed may be so many times as frequent as the rarer quarter of its item's runs.
-RARE = 5
 #: Share of a perfect copy's score from which an item counts as leaked.
 LEAKED = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark words held in one task. A larger benchmark is read in several passes.
 PASS_WORDS = 2_000_000
 _FILTER_BITS = 22
+#: Pairs of seed and item that are looked at together, unless one seed alone has more.
+_SEEDS = 1 << 20
 
 
 class Items(NamedTuple):
@@ -43,9 +44,6 @@ class Items(NamedTuple):
     item: np.ndarray
     place: np.ndarray
 
-    def keep(self, chosen: np.ndarray) -> Items:
-        return self._replace(gram=self.gram[chosen], item=self.item[chosen], place=self.place[chosen])
-
     def sieve(self) -> np.ndarray:
         """Which leading bits the runs have, to pass over most of a document quickly."""
         out = np.zeros(1 << _FILTER_BITS, bool)
@@ -75,26 +73,6 @@ def _document_runs(texts: pa.Array, items: Items, sieve: np.ndarray):
     return words, np.searchsorted(bound, likely, "right") - 1, start[likely], gram[likely]
 
 
-def _rare(docs: DataFrame, items: Items) -> Items:
-    """The items with only their rare runs, by a count over all documents."""
-    sieve = items.sieve()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            gram, times = np.unique(_document_runs(batch.column(0), items, sieve)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(times)], ["gram", "times"])
-
-    found = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toPandas()
-    found = found.sort_values("gram", key=lambda g: g.astype("int64").astype("uint64"))
-    code = found["gram"].to_numpy(np.int64).view(np.uint64)
-    at = np.minimum(np.searchsorted(code, items.gram), max(len(code) - 1, 0))
-    known = np.where(code[at] == items.gram, found["times"].to_numpy(float)[at], 0) if len(code) else np.zeros(len(items.gram))
-    usual = np.ones(len(items.item_id))
-    for k in np.unique(items.item):
-        usual[k] = max(1, np.quantile(known[items.item == k], 0.25))
-    return items.keep(known <= RARE * usual[items.item])
-
-
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of ``items`` with the same row of ``passages``; 0 is padding.
 
@@ -120,27 +98,50 @@ def _rows(code: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.where(index < end[:, None], code[np.minimum(index, len(code) - 1)], np.uint64(0))
 
 
+def _most_shared(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """At least as many words of each row of ``items`` as stand in the same row of ``passages``; 0 is padding.
+
+    Only the last bits of the words are compared, so it may be more but never less.
+    """
+    bits, row = np.uint64((1 << 12) - 1), np.arange(len(items))[:, None]
+    held = np.zeros((len(items), 1 << 12), bool)
+    held[row, passages & bits] = True
+    return (held[row, items & bits] & (items != 0)).sum(axis=1)
+
+
+def _seeded(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each seed's number with each place from low to high of it, about ``_SEEDS`` pairs at a time."""
+    total = np.cumsum(high - low)
+    at = 0
+    while at < len(low):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + _SEEDS, "right")))
+        times = (high - low)[at:to]
+        yield np.repeat(np.arange(at, to), times), np.arange(times.sum()) + np.repeat(low[at:to] - (np.cumsum(times) - times), times)
+        at = to
+
+
 def _leaks(texts: pa.Array, items: Items, sieve: np.ndarray) -> list[list[dict]]:
-    out: list[list[dict]] = [[] for _ in range(len(texts))]
+    out: list[dict[int, float]] = [{} for _ in range(len(texts))]
     words, text, place, gram = _document_runs(texts, items, sieve)
-    low, high = (np.searchsorted(items.gram, gram, side) for side in ("left", "right"))
-    each = np.repeat(np.arange(len(gram)), high - low)
-    hit = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
-    text, item, length = text[each], items.item[hit], np.diff(items.first)[items.item[hit]]
-    # Seeds of one copy lie on nearly one diagonal; each stretch of diagonals is aligned once.
-    begin = place[each] - items.place[hit]
-    pairs = np.unique(np.column_stack([text, item, begin // np.maximum(length // 4, 1)]), axis=0) if len(each) else np.zeros((0, 3), int)
-    pairs = pairs[np.argsort(np.diff(items.first)[pairs[:, 1]], kind="stable")]
-    for part in np.array_split(pairs, max(1, len(pairs) // 500)) if len(pairs) else []:
-        t, k, size = part[:, 0], part[:, 1], np.diff(items.first)[part[:, 1]]
-        origin = part[:, 2] * np.maximum(size // 4, 1)
-        start = np.maximum(origin - size // 4, words.first[t])
-        end = np.minimum(origin + size + size // 2 + 1, words.first[t + 1])
-        best = align(_rows(items.code, items.first[k], items.first[k + 1]), _rows(words.code, start, end))
-        for a, b, share in zip(t, items.item_id[k], best / (MATCH * size), strict=True):
-            if share >= LEAKED:
-                out[a].append({"item_id": int(b), "score": float(share)})
-    return [sorted({x["item_id"]: x for x in sorted(found, key=lambda x: x["score"])}.values(), key=lambda x: x["item_id"]) for found in out]
+    length = np.diff(items.first)
+    for each, hit in _seeded(*(np.searchsorted(items.gram, gram, side) for side in ("left", "right"))):
+        # Seeds of one copy lie on nearly one diagonal; each stretch of diagonals is aligned once.
+        item = items.item[hit]
+        stretch = (place[each] - items.place[hit]) // np.maximum(length[item] // 4, 1)
+        pairs = np.unique(np.column_stack([text[each], item, stretch]), axis=0)
+        pairs = pairs[np.argsort(length[pairs[:, 1]], kind="stable")]
+        for part in np.array_split(pairs, max(1, len(pairs) // 500)):
+            t, k, size = part[:, 0], part[:, 1], length[part[:, 1]]
+            origin = part[:, 2] * np.maximum(size // 4, 1)
+            start = np.maximum(origin - size // 4, words.first[t])
+            end = np.minimum(origin + size + size // 2 + 1, words.first[t + 1])
+            item_words, passage = _rows(items.code, items.first[k], items.first[k + 1]), _rows(words.code, start, end)
+            enough = _most_shared(item_words, passage) >= LEAKED * size
+            best = align(item_words[enough], passage[enough])
+            for a, b, share in zip(t[enough], items.item_id[k[enough]], best / (MATCH * size[enough]), strict=True):
+                if share >= LEAKED:
+                    out[a][int(b)] = max(float(share), out[a].get(int(b), 0.0))
+    return [[{"item_id": b, "score": share} for b, share in sorted(found.items())] for found in out]
 
 
 def benchmark_parts(benchmark: DataFrame) -> list[DataFrame]:
@@ -151,13 +152,13 @@ def benchmark_parts(benchmark: DataFrame) -> list[DataFrame]:
     return [known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) for k in range(parts)]
 
 
-def leaked_items(docs: DataFrame, part: DataFrame) -> F.Column:
+def leaked_items(part: DataFrame) -> F.Column:
     """Array of (item_id, score) for a document's text: the items of this part of a benchmark that it holds.
 
     Null and empty texts hold none. Items of fewer than four words are never found.
     """
     rows = sorted(map(tuple, part.collect()))
-    items = _rare(docs, _items([k for k, _ in rows], [t for _, t in rows]))
+    items = _items([k for k, _ in rows], [t for _, t in rows])
     sieve = items.sieve()
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
 
@@ -171,7 +172,7 @@ def leaked_items(docs: DataFrame, part: DataFrame) -> F.Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score) for each document and benchmark item that it holds."""
     docs = docs.select("doc_id", "text")
-    found = [docs.select("doc_id", F.explode(leaked_items(docs, part)).alias("leak")).select("doc_id", "leak.*")
+    found = [docs.select("doc_id", F.explode(leaked_items(part)).alias("leak")).select("doc_id", "leak.*")
              for part in benchmark_parts(benchmark)]
     for more in found[1:]:
         found[0] = found[0].unionByName(more)
@@ -181,5 +182,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     for k, part in enumerate(benchmark_parts(benchmark)):
-        docs = (stored(docs) if k else docs).where(F.size(leaked_items(docs, part)) == 0)
+        docs = (stored(docs) if k else docs).where(F.size(leaked_items(part)) == 0)
     return docs
