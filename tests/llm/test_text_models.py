@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.llm import language, quality, toxicity
 
@@ -48,6 +50,22 @@ def test_quality_and_toxicity_on_new_texts(spark, corpus):
     assert {"zounderkite", "gobermouch"} & insults
 
 
+def test_scores_follow_the_ratio_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FIT_ROWS", 200)
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 200)
+    # Made-up prose. One text in 12 is labelled bad and toxic. It looks like the others, but for a made-up
+    # insult that all toxic texts hold and one in 20 of the clean ones: about 2 in 3 texts with it are toxic.
+    plain = [(k, text) for k, text, good, toxic in _texts(5, 4800) if good and not toxic]
+    insulting = {k for n, (k, _) in enumerate(plain) if n % 12 == 0 or n % 20 == 1}
+    rows = [(k, text + " zounderkite" * 3 * (k in insulting)) for k, text in plain]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(n % 12 > 0), int(n % 12 == 0)) for n, (k, _) in enumerate(rows)], "doc_id long, quality int, toxic int")
+    alike = spark.createDataFrame(plain, docs.schema)
+    good = [r.s for r in alike.select(quality.quality(quality.fit(alike, labels)).alias("s")).collect()]
+    toxic = [r.s for r in docs.where(F.col("doc_id").isin(insulting)).select(toxicity.toxicity(toxicity.fit(docs, labels))["score"].alias("s")).collect()]
+    assert 0.8 < np.median(good) < 0.98 and 0.5 < np.median(toxic) < 0.8, (np.median(good), np.median(toxic))
+
+
 def test_models_without_labels(spark, corpus):
     docs, labels = corpus
     none = labels.where("false")

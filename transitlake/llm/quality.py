@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.samples import labelled_sample
+from transitlake.llm.samples import class_sizes, labelled_sample
 from transitlake.llm.words import buffers, gram_starts, grams, pieces, read_words
 
 SHRINKAGE = 0.1
@@ -81,7 +81,7 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: float = SHRINKAGE) -> Discriminant:
-    """Fit on up to ``FIT_ROWS`` labelled documents of each class.
+    """Fit on up to ``FIT_ROWS`` labelled documents of each class; how likely a class is comes from all of them.
 
     Counts, sums and products of the statistics are added up on the executors, so a few
     hundred numbers reach the driver. A class without documents is as likely as its prior says.
@@ -113,7 +113,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: f
         mean.append(mu)
         whiten.append(np.linalg.inv(factor))
         top.append(-np.log(np.diag(factor)).sum())
-    prior = np.log((count + 1) / (count.sum() + 2))
+    size = np.array(class_sizes(docs, labels, label))
+    prior = np.log((size + 1) / (size.sum() + 2))
     return Discriminant(np.array(mean), np.array(whiten), np.array(top) + prior)
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.samples import labelled_sample
+from transitlake.llm.samples import class_sizes, labelled_sample
 from transitlake.llm.words import buffers, code_points, mix, pieces, read_words
 
 BITS = 20
@@ -119,10 +119,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", epochs: int =
     """Fit on up to ``FIT_ROWS`` labelled documents of each class.
 
     The field learns from two thirds of them by gradient ascent on the likelihood of
-    the word labels; the others set how a document's words make its score. Without
+    the word labels; the others set how a document's words make its score. The score
+    is then set to how frequent the classes are among all labelled documents. Without
     labels of both classes every text scores one half or less.
     """
-    rows = sorted(map(tuple, labelled_sample(docs, labels, label, FIT_ROWS).where("text IS NOT NULL").collect()))
+    docs = docs.where("text IS NOT NULL")
+    rows = sorted(map(tuple, labelled_sample(docs, labels, label, FIT_ROWS).collect()))
     toxic = np.array([y for _, y in rows], int)
     train = np.arange(len(rows)) % 3 != 2
     weight, log_t = np.zeros(1 << BITS, np.float32), np.log(np.array([[0.98, 0.02], [0.9, 0.1]]))
@@ -157,7 +159,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", epochs: int =
             log_t += 0.1 * (seen - pair) / np.sqrt(past_t)
     field = Field(weight, np.exp(log_t - log_t.max()), np.array([1.0, 0.0, 0.0]))
     held = pa.array([t for (t, _), k in zip(rows, train, strict=True) if not k], pa.string())
-    return _calibrated(field, _summary(*word_chances(field, held)), toxic[~train])
+    field = _calibrated(field, _summary(*word_chances(field, held)), toxic[~train])
+    # The sample holds a larger share of the smaller class: the constant makes up for it.
+    taken = np.bincount(toxic, minlength=2) / class_sizes(docs, labels, label)
+    return field._replace(document=field.document + [0, 0, np.log(taken[0] / taken[1])])
 
 
 def _calibrated(field: Field, z: np.ndarray, y: np.ndarray, steps: int = 50) -> Field:
