@@ -29,6 +29,21 @@ def test_words_that_give_an_entity_away(documents):
     assert out[3].node == "y" and out[3].n_chars == len(out[3].text)
 
 
+def test_words_that_give_an_entity_away_are_found_everywhere(documents):
+    rnd = random.Random(5)
+    filler = lambda k: " ".join(rnd.choices(["the", "of", "and", "to", "in"], k=k))
+    # A made-up person: the name is far from the address, and once in a document without it.
+    rows = [(k, f"Zebulon {filler(40)} zeb@mail.example {filler(40)} Zebulon") for k in range(12)]
+    rows += [(20, f"{filler(30)} Zebulon {filler(9)}")] + [(100 + k, filler(60)) for k in range(200)]
+    # Many copies of one text are one document, so its words disclose nothing.
+    rows += [(400 + k, "Quixote ann@mail.example") for k in range(9)]
+    rows += [(500, "Sancho bob@mail.example one bob@mail.example two bob@mail.example three")]
+    out = {r.doc_id: r.text for r in disclosure.redact(documents(rows)).collect()}
+    assert out[500].startswith("Sancho [EMAIL] one")
+    assert not [k for k, text in out.items() if "Zebulon" in text]
+    assert out[20].count("[WORD]") == 1 and out[100] == dict(rows)[100] and out[400] == "Quixote [EMAIL]"
+
+
 def test_leaks_of_edited_items(spark, documents):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choices("abcdefghij", k=4))

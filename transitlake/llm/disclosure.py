@@ -1,10 +1,11 @@
 """Personal data, and the words that give it away.
 
-Addresses, card and phone numbers are found by pattern. Words that hardly occur without
-one of them reveal it even when it is gone, so they count as personal data near it.
-How much a word reveals is measured over the whole corpus: the pointwise mutual
-information of word and entity, as a share of the entity's own information content.
-A word that only ever stands near one entity discloses all of it, share 1.
+Addresses, card and phone numbers are found by pattern. Words that hardly occur in
+documents without one of them reveal it even when it is gone, so they count as personal
+data wherever they stand, also in documents without the entity. How much a word reveals
+is measured over all documents, copies counted once: the pointwise mutual information of
+word and entity, as a share of the entity's own information content. A word that only
+occurs in documents with one entity discloses all of it, share 1.
 """
 
 from __future__ import annotations
@@ -12,21 +13,23 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.words import blocks, code_points, pieces, read_words
+from transitlake.llm.words import Words, blocks, code_points, pieces, read_words
 from transitlake.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that are compared with it.
+#: Words on either side of an entity that are its surroundings.
 REACH = 8
 #: Share of an entity's information from which a word is personal data too.
 DISCLOSED = 0.9
-#: A word must stand near the entity in so many different surroundings, so that copies of one passage don't count.
+#: A word must share so many documents with the entity, in as many different surroundings of it: every word that only
+#: one document has would disclose an entity that only this document has, and copies of a passage say nothing new.
 SURROUNDINGS = 3
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -72,78 +75,128 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-_ENTITIES = "array<struct<kind:int,start:int,end:int>>"
-_NEAR = "array<struct<entity:bigint,term:bigint,start:int,end:int,around:bigint>>"
-_PLACE = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
-_NEIGHBOUR = [("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.int64())]
-
-
-def _neighbours(texts: list[str], entities: list[list[tuple[int, int, int]]]) -> list[list[dict]]:
-    """For each text the words near its entities that are no part of one."""
-    column = pa.array(texts, pa.string())
-    words = read_words(column, fold=True)
-    start, end = code_points(column, words)
-    signed = words.code.view(np.int64)
-    out = []
-    for i, (text, found) in enumerate(zip(texts, entities, strict=True)):
-        a, b = words.first[i], words.first[i + 1]
-        held = np.zeros(b - a, bool)
-        bounds = [(a + np.searchsorted(end[a:b], s, "right"), a + np.searchsorted(start[a:b], e, "left")) for _, s, e in found]
-        for p, q in bounds:
-            held[p - a: q - a] = True
-        near = []
-        for (p, q), (_, s, e) in zip(bounds, found, strict=True):
-            around = np.r_[max(a, p - REACH): p, q: min(b, q + REACH)]
-            around = around[~held[around - a]]
-            entity = int.from_bytes(hashlib.blake2b(text[s:e].encode(), digest_size=8).digest(), signed=True)
-            place = int(signed[around].sum())
-            near += [{"entity": entity, "term": signed[k], "start": start[k], "end": end[k], "around": place} for k in around]
-        out.append(near)
-    return out
+_PLACE = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
+_WORD = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_FOUND = "struct<base:array<struct<kind:int,start:int,end:int>>,revealing:array<struct<start:int,end:int>>>"
+
+
+class Scan(NamedTuple):
+    """Texts with their entities and words; ``free`` words are no part of an entity."""
+
+    entities: list[list[tuple[int, int, int]]]
+    words: Words
+    start: np.ndarray
+    end: np.ndarray
+    free: np.ndarray
+    #: For each text the first word of each entity and the first behind it.
+    bounds: list[list[tuple[int, int]]]
+
+
+def _scan(texts: pa.Array) -> Scan:
+    entities = [find_entities(t or "") for t in texts.to_pylist()]
+    words = read_words(texts, fold=True)
+    start, end = code_points(texts, words)
+    free, bounds = np.ones(len(words.code), bool), []
+    for found, a, b in zip(entities, words.first[:-1], words.first[1:], strict=True):
+        bounds.append([(a + np.searchsorted(end[a:b], s, "right"), a + np.searchsorted(start[a:b], e, "left")) for _, s, e in found])
+        for p, q in bounds[-1]:
+            free[p:q] = False
+    return Scan(entities, words, start, end, free, bounds)
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    base, near = [], []
-    for piece in pieces(texts):
-        found = [find_entities(t or "") for t in piece.to_pylist()]
-        some = [i for i, f in enumerate(found) if f]
-        close = dict(zip(some, _neighbours([piece[i].as_py() for i in some], [found[i] for i in some]), strict=True))
-        base += [[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found]
-        near += [close.get(i, []) for i in range(len(found))]
-    return pa.StructArray.from_arrays([pa.array(base, pa.list_(pa.struct(_PLACE))), pa.array(near, pa.list_(pa.struct(_NEIGHBOUR)))], ["base", "near"])
+def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Code and surroundings of each entity of a text."""
+    for batch in blocks(batches):
+        some = [i for i, t in enumerate(batch.column("text").to_pylist()) if find_entities(t)]
+        batch = batch.take(pa.array(some, pa.int64()))
+        scan, out = _scan(batch.column("text")), []
+        for i, (key, text) in enumerate(zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True)):
+            a, b = scan.words.first[i], scan.words.first[i + 1]
+            for (_, s, e), (p, q) in zip(scan.entities[i], scan.bounds[i], strict=True):
+                around = np.r_[max(a, p - REACH): p, q: min(b, q + REACH)]
+                code = int.from_bytes(hashlib.blake2b(text[s:e].encode(), digest_size=8).digest(), signed=True)
+                out.append((key, code, int(scan.words.code.view(np.int64)[around[scan.free[around]]].sum())))
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], pa.int64()) for k in range(3)], ["key", "entity", "around"])
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and code of each text's different words outside entities."""
+    scan = _scan(texts)
+    owner, code = scan.words.owner()[scan.free], scan.words.code.view(np.int64)[scan.free]
+    order = np.lexsort((code, owner))
+    owner, code = owner[order], code[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])
+    return owner[new], code[new]
+
+
+def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches):
+        owner, code = _terms(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner)), pa.array(code)], ["key", "term"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word is; each of n copies counts as 1 / n."""
     for batch in blocks(batches, limit=4 << 20):
-        term, times = np.unique(read_words(batch.column(0), fold=True).code.view(np.int64), return_counts=True)
+        owner, code = _terms(batch.column("text"))
+        term, at = np.unique(code, return_inverse=True)
+        times = np.bincount(at, 1 / batch.column("copies").to_numpy()[owner], len(term))
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(times)], ["term", "times"])
 
 
+def disclosing_words(docs: DataFrame) -> np.ndarray:
+    """Sorted codes of the words that disclose an entity of some document."""
+    texts = docs.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("key"))
+    held = stored(texts.mapInArrow(_entities, "key long, entity long, around long"))
+    often = stored(held.groupBy("entity").agg(F.countDistinct("key").alias("beside"), F.countDistinct("around").alias("places"))
+                   .where(F.least("beside", "places") >= SURROUNDINGS).select("entity", "beside"))
+    if often.isEmpty():
+        return np.zeros(0, np.int64)
+    held = held.join(often, "entity").select("key", "entity", "around").distinct()
+    words = texts.join(held.select("key").distinct(), "key", "left_semi").select("text", "key").mapInArrow(_words_of_texts, "key long, term long").distinct()
+    pairs = (held.join(words, "key").groupBy("entity", "term")
+             .agg(F.countDistinct("key").alias("together"), F.countDistinct("around").alias("places"))
+             .where(F.least("together", "places") >= SURROUNDINGS))
+    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    number = copies.count()
+    repeated = stored(copies.where("copies > 1"))
+    counts = (texts.join(repeated, "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+              .mapInArrow(_count_words, "term long, times double").groupBy("term").agg(F.sum("times").alias("times")))
+    # The share is 1 - log(times / together) / log(number / beside); an entity of all documents has no information.
+    telling = (pairs.join(often, "entity").join(counts, "term").where(F.col("beside") < number)
+               .where(F.log(F.col("times") / F.col("together")) <= (1 - DISCLOSED) * F.log(F.lit(float(number)) / F.col("beside")) + 1e-9))
+    return np.sort(telling.select("term").distinct().toPandas()["term"].to_numpy(np.int64))
+
+
+def _personal_data(docs: DataFrame) -> F.Column:
+    """Struct of base, the pattern matches, and revealing, the words that disclose one, for a document's text."""
+    telling = disclosing_words(docs)
+
+    def search(texts: pa.Array) -> pa.Array:
+        base, revealing = [], []
+        for piece in pieces(texts):
+            if not len(telling):
+                found = [find_entities(t or "") for t in piece.to_pylist()]
+                revealing += [[] for _ in found]
+            else:
+                scan = _scan(piece)
+                found = scan.entities
+                chosen = scan.free & np.isin(scan.words.code.view(np.int64), telling)
+                for a, b in zip(scan.words.first[:-1], scan.words.first[1:], strict=True):
+                    revealing.append([{"start": scan.start[k], "end": scan.end[k]} for k in a + np.flatnonzero(chosen[a:b])])
+            base += [[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found]
+        return pa.StructArray.from_arrays([pa.array(base, _PLACE), pa.array(revealing, _WORD)], ["base", "revealing"])
+
+    return F.arrow_udf(search, _FOUND)("text")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, row_key, base, revealing) for each row of (doc_id, text).
+    """(doc_id, base, revealing) for each row of (doc_id, text); null text is empty.
 
-    base has the pattern matches, revealing the start and end of each word near one that
-    discloses it. Null text is empty. row_key tells rows with different text apart; equal
-    rows have equal results. The scan is stored once, without the texts.
+    base has the pattern matches, revealing the start and end of each word that discloses one.
     """
-    key = F.xxhash64("doc_id", "text")
-    scan = F.arrow_udf(_scan, f"struct<base:{_ENTITIES},near:{_NEAR}>")
-    scanned = stored(docs.select("doc_id", key.alias("row_key"), F.length("text").alias("chars"), scan("text").alias("s"))
-                     .select("doc_id", "row_key", "chars", "s.*"))
-    near = scanned.select("row_key", F.explode("near").alias("n")).select("row_key", "n.*")
-    pairs = (near.groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places")))
-    beside = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
-    counts = docs.select("text").mapInArrow(_count_words, "term bigint, times bigint").groupBy("term").agg(F.sum("times").alias("times"))
-    # Characters stand for places a word could be in: the size only enters through a logarithm.
-    places = scanned.agg(F.coalesce(F.sum("chars"), F.lit(0)).alias("chars")).first().chars
-    share = 1 - F.log(F.col("times") / F.col("together")) / F.log(F.lit(float(places)) / F.col("beside") + 1)
-    telling = (pairs.where(F.col("places") >= SURROUNDINGS).join(counts, "term").join(beside, "entity")
-               .where(share >= DISCLOSED).select("entity", "term"))
-    spans = (near.join(telling, ["entity", "term"]).groupBy("row_key")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("revealing")))
-    return (scanned.select("doc_id", "row_key", "base").join(spans, "row_key", "left")
-            .withColumn("revealing", F.coalesce("revealing", F.array().cast("array<struct<start:int,end:int>>"))))
+    return docs.select("doc_id", _personal_data(docs).alias("found")).select("doc_id", "found.*")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -164,10 +217,7 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append(text if not parts else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    found = (find_personal_data(docs.select("doc_id", "text")).where("size(base) > 0")
-             .select(F.col("row_key").alias("_row_key"), "base", "revealing").dropDuplicates(["_row_key"])
-             .select("_row_key", F.struct("base", "revealing").alias("_found")))
-    rows = (docs.select(F.struct("*").alias("_row"), F.xxhash64("doc_id", "text").alias("_row_key")).join(found, "_row_key", "left")
+    rows = (docs.select(F.struct("*").alias("_row"), _personal_data(docs).alias("_found"))
             .withColumn("_text", replace("_row.text", "_found.base", "_found.revealing")))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return rows.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
