@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontaminate, disclosure, embeddings, language, mixing, near_duplicates, quality, repeated_passages, toxicity
+from transitlake.llm import decontaminate, disclosure, embeddings, language, mixing, near_duplicates, quality, repeated_passages, toxicity, vector_codes
 from transitlake.session import stored
 
 
@@ -83,3 +83,11 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, how many repeated passages take away, and a checksum of the others."""
     kept = repeated_passages.remove_repeats(_read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code as hex digits, its error, that of its label, and a checksum of the codebooks."""
+    coded, codebooks = vector_codes.encode_vectors(_read(spark, folder, "embeddings"))
+    return vector_codes.label_errors(stored(coded)).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_checksum(codebooks)).alias("codebooks_sha256"))
