@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontaminate, disclosure, embeddings, language, mixing, near_duplicates, quality, repeated_passages, toxicity, vector_codes
-from transitlake.session import stored
+from transitlake.llm import decontaminate, disclosure, embeddings, language, mixing, near_duplicates, quality, repeated_passages, toxicity, vector_codes, web_archive
+from transitlake.session import fresh_run_dir, stored
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,3 +91,10 @@ def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_codes.label_errors(stored(coded)).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(vector_codes.codebook_checksum(codebooks)).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back from them: size, digest and kind of each record."""
+    archives = fresh_run_dir(spark, "pages")
+    web_archive.write_archives(_read(spark, folder, "pages"), archives)
+    return web_archive.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
