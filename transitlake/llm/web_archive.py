@@ -163,22 +163,27 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     narrow = stored(pages.select(F.col("page_id").alias("id"), _digest().alias("digest"),
                                  (F.coalesce(F.octet_length("html"), F.lit(0)) + 600).cast("long").alias("n_bytes")))
     starts = shard_starts(narrow, shard_bytes)
-    repeated = stored(repeated_pages(narrow.select("id", "digest"))).withColumnsRenamed({"id": "_id", "digest": "_digest"})
+    repeated = repeated_pages(narrow.select("id", "digest"))
 
     @F.arrow_udf("int")
     def shard(ids: pa.Array) -> pa.Array:
         known = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
         return pa.array(np.maximum(np.searchsorted(starts, known, "right") - 1, 0).astype(np.int32))
 
-    rows = (pages.select(F.col("page_id").alias("id"), "url", F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary")).alias("payload"), _digest().alias("digest"))
-            .join(repeated, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
-            .withColumn("shard", shard("id")).select("shard", "id", "url", "digest", "payload", "of"))
+    # The notes on repeated payloads travel beside the pages, so that pages are shuffled once; a page's notes come first.
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
+    rows = (pages.select(F.col("page_id").alias("id"), "url", _digest().alias("digest"), payload.alias("payload"))
+            .unionByName(repeated, allowMissingColumns=True).withColumn("shard", shard("id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _Writer(folder, file_bytes)
+        writer, notes = _Writer(folder, file_bytes), {}
         for batch in batches:
-            for k, page_id, url, payload, of in zip(*(batch.column(c) for c in ("shard", "id", "url", "payload", "of")), strict=True):
-                writer.add(k.as_py(), record(page_id.as_py(), url.as_py(), payload.as_py(), of.as_py()))
+            for row in zip(*(batch.column(c) for c in ("shard", "id", "url", "digest", "payload", "of")), strict=True):
+                number, page_id, url, digest, payload, of = (v.as_py() for v in row)
+                if payload is None:
+                    notes = {k: v for k, v in notes.items() if k[0] == page_id} | {(page_id, digest): of}
+                else:
+                    writer.add(number, record(page_id, url, payload, notes.get((page_id, digest))))
         writer.close()
         yield pa.RecordBatch.from_pylist([dict(zip(_KEYS, f, strict=True)) for f in writer.done], _FILE_KIND)
 
@@ -194,7 +199,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     if system.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} exists; archives are written into a new folder")
     system.create_dir(path)
-    written = stored(rows.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions("shard", "id", "url", "digest").mapInArrow(write, _FILE))
+    written = stored(rows.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions("shard", "id", F.col("of").isNull(), "url", "digest").mapInArrow(write, _FILE))
     written.mapInArrow(name, _FILE).drop("temporary").write.json(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
