@@ -80,8 +80,11 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """Each document as often as the mix takes it, with the columns it had plus copy, counted from 1."""
-    columns = docs.columns
-    mixed = mix(docs.withColumn("size", word_count("text")))
-    return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*[c for c in columns if c in mixed.columns and c != "copy"], "copy"))
+    """Each document as often as the mix takes it, with all columns it had plus copy, counted from 1.
+
+    A column that is named copy gives way.
+    """
+    kept = [c for c in docs.columns if c != "copy"]
+    mixed = mix(docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*kept).alias("document")))
+    return (mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+            .select("document.*", "copy"))
