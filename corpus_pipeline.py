@@ -24,10 +24,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; repeated rows count as one."""
-    found = near_duplicates.near_duplicate_classes(docs)
-    gone = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates, that with the smallest id; repeated rows count as one.
+
+    Each text of an id is a document of its own, and so is each text without an id.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    found = near_duplicates.near_duplicate_classes(docs.select(key.alias("doc_id"), "text"))
+    gone = found.where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(gone, key == F.col("_key"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
