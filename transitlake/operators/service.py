@@ -46,8 +46,8 @@ def daily_service_km(trips: DataFrame, days: DataFrame, typed_routes: DataFrame,
 
 
 def seconds_of_day(time: str) -> Column:
-    """``HH:MM:SS`` as seconds, also past 24 hours; NULL for anything else."""
-    part = lambda k: F.regexp_extract(stripped(time), CLOCK_TIME, k).try_cast("bigint")
+    """``HH:MM:SS`` as seconds, also past 24 hours; NULL for anything else and for hours beyond 32 bits."""
+    part = lambda k: F.regexp_extract(stripped(time), CLOCK_TIME, k).try_cast("int").cast("bigint")
     return part(1) * 3600 + part(2) * 60 + part(3)
 
 
@@ -79,3 +79,31 @@ def route_frequency(trips: DataFrame, stop_times: DataFrame, days: DataFrame, ty
             .agg(F.count(F.lit(1)).alias("n_trips"), first.alias("first_start"), last.alias("last_start"),
                  F.when(n > 1, (last - first) / (n - 1)).alias("headway_s"), F.max("gap").alias("longest_gap_s"))
             .select("feed_id", "service_date", "route_id", "direction_id", "n_trips", "first_start", "last_start", "headway_s", "longest_gap_s"))
+
+
+def running_trips(trips: DataFrame, days: DataFrame) -> DataFrame:
+    """(feed_id, service_date, trip_id, route_id, shape_id) of the trips on each feed's busiest day."""
+    running = days.join(busiest_days(trips, days), ["feed_id", "service_date"])
+    return (trips.select("feed_id", "trip_id", "route_id", "service_id", "shape_id").distinct().join(running, SERVICE_KEY)
+            .select("feed_id", "service_date", "trip_id", "route_id", "shape_id"))
+
+
+def vehicles_in_service(running: DataFrame, stop_times: DataFrame, typed_routes: DataFrame) -> DataFrame:
+    """How many trips are under way from each second at which their number changes, by feed and mode.
+
+    A trip is under way from leaving its first stop until it arrives at its last one. Trips
+    without both times, or that don't end after they start, don't count. Starts and ends are
+    summed up by second before they are added along the day, so a mode has no more rows to
+    add up than a day has seconds, whatever its number of trips.
+    """
+    mode = typed_routes.select("feed_id", "route_id", F.col("route_type_name").alias("type"))
+    chosen = running.join(mode, ["feed_id", "route_id"]).select("feed_id", "service_date", "trip_id", "type")
+    call = lambda time: F.struct(as_long("stop_sequence").alias("place"), F.struct(seconds_of_day(time).alias("s")).alias("at"))
+    spans = (stop_times.select("feed_id", "trip_id", call("departure_time").alias("leave"), call("arrival_time").alias("reach")).where("leave.place IS NOT NULL")
+             .groupBy("feed_id", "trip_id").agg(F.min("leave")["at"]["s"].alias("start"), F.max("reach")["at"]["s"].alias("end")).where("start < end"))
+    events = chosen.join(spans, ["feed_id", "trip_id"]).select(
+        "feed_id", "service_date", "type", F.explode(F.array(F.struct(F.col("start").alias("from_s"), F.lit(1).alias("n")),
+                                                             F.struct(F.col("end").alias("from_s"), F.lit(-1).alias("n")))).alias("e"))
+    changes = events.groupBy("feed_id", "service_date", "type", "e.from_s").agg(F.sum("e.n").alias("n")).where("n <> 0")
+    under_way = F.sum("n").over(Window.partitionBy("feed_id", "type").orderBy("from_s"))
+    return changes.select("feed_id", "service_date", "type", "from_s", under_way.alias("n_vehicles"))

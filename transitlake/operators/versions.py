@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.session import stored
+
+#: Least share of stops in common of a route and the one it was renamed to.
+SAME_ROUTE = 0.5
+
 
 def accepted_versions(feeds: DataFrame, status: DataFrame) -> DataFrame:
     """(source_id, feed_id, published_at) of every accepted archive."""
@@ -74,3 +79,36 @@ def route_version_diff(pairs: DataFrame, spacing: DataFrame, tolerance_m: float
               .when(changed, F.lit("changed")).otherwise(F.lit("same")))
     return j.select("source_id", "route_id", change.alias("change"), "old_stops", "new_stops",
                     "old_length_m", "new_length_m")
+
+
+def renamed_routes(changes: DataFrame, pairs: DataFrame, route_stops: DataFrame, least: float = SAME_ROUTE) -> DataFrame:
+    """Removed and added routes of each source, matched one to one by the stops they share.
+
+    ``changes`` is :func:`route_version_diff` and ``route_stops`` has the distinct stops
+    of each feed's routes. The most similar pair is matched first. Pairs that are the
+    best for both their routes can be matched at once without changing that order, so a
+    few rounds over all sources do. Routes without a match come with the other id NULL.
+    """
+    def side(change: str, feed: str, name: str) -> tuple[DataFrame, DataFrame]:
+        ids = changes.where(F.col("change") == change).select("source_id", F.col("route_id").alias(name))
+        feeds = pairs.select("source_id", F.col(feed).alias("feed_id"))
+        stops = (route_stops.where("stop_id IS NOT NULL").withColumnRenamed("route_id", name).join(feeds, "feed_id")
+                 .join(ids, ["source_id", name], "left_semi").select("source_id", name, "stop_id").distinct())
+        return ids, stored(stops)
+
+    (removed, old_stops), (added, new_stops) = side("removed", "previous_feed_id", "old_route_id"), side("added", "feed_id", "new_route_id")
+    size = lambda stops, name, n: stops.groupBy("source_id", name).agg(F.count(F.lit(1)).alias(n))
+    both = ["source_id", "old_route_id", "new_route_id"]
+    free = (old_stops.join(new_stops, ["source_id", "stop_id"]).groupBy(*both).agg(F.count(F.lit(1)).alias("n_shared"))
+            .join(size(old_stops, "old_route_id", "n_old"), ["source_id", "old_route_id"]).join(size(new_stops, "new_route_id", "n_new"), ["source_id", "new_route_id"])
+            .withColumn("similarity", F.col("n_shared") / (F.col("n_old") + F.col("n_new") - F.col("n_shared"))).where(F.col("similarity") >= least))
+    free = stored(free.select(*both, "n_shared", "similarity"))
+    matched = free.limit(0)
+    rank = F.struct(-F.col("similarity"), "old_route_id", "new_route_id")
+    best = lambda name: F.min(rank).over(Window.partitionBy("source_id", name)) == rank
+    while not free.isEmpty():
+        found = stored(free.withColumns({"a": best("old_route_id"), "b": best("new_route_id")}).where("a AND b").drop("a", "b"))
+        matched = matched.unionByName(found)
+        free = stored(free.join(found, ["source_id", "old_route_id"], "left_anti").join(found, ["source_id", "new_route_id"], "left_anti"))
+    return (matched.unionByName(removed.join(matched, ["source_id", "old_route_id"], "left_anti"), allowMissingColumns=True)
+            .unionByName(added.join(matched, ["source_id", "new_route_id"], "left_anti"), allowMissingColumns=True))

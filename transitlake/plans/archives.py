@@ -95,8 +95,8 @@ def archive_reports(spark: SparkSession, archives: DataFrame, out: str) -> DataF
         name: read_feeds(spark, f"{out}/tables/{name}", table_schema(name)).join(feeds, "feed_id", "left_semi").drop("other_fields")
         for name in FEED_TABLES})
     fs = materialize_network(FeedSet(spark, tables))
-    write_stop_documents(fs, out)
-    write_route_documents(fs, out)
+    write_stop_documents(fs, out, feeds)
+    write_route_documents(fs, out, feeds)
     write_reports(fs, out)
     rows = []
     for name, report in fs.reports().items():

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import network as N
 from transitlake.operators import shapes as S
+from transitlake.operators import travel as T
+from transitlake.operators import walking as W
 from transitlake.operators.audit import unserved_stops
-from transitlake.operators.layers import stops_layer
+from transitlake.operators.layers import stop_points, stops_layer
 from transitlake.operators.reports import REPORTS
 from transitlake.operators.routes import distinct_routes
+from transitlake.operators.versions import feed_version_upsert
 from transitlake.plans.feedset import FeedSet
 from transitlake.plans.store import read_documents, read_feeds, read_or_empty, write_feeds
 from transitlake.session import stored
@@ -111,33 +114,47 @@ def write_layers(fs: FeedSet, out: str, feeds: DataFrame) -> None:
     write_feeds(stops_layer(fs.tables.stops), os.path.join(out, "tables", "stops_layer"), feeds)
 
 
+def upsert_versions(spark: SparkSession, versions: DataFrame, out: str) -> DataFrame:
+    """Add accepted archives to the stored ones and return each source's current one.
+
+    What is current follows from all stored archives whenever they are read, so a late
+    older archive never replaces a newer one, and adding an archive twice changes nothing.
+    """
+    path = os.path.join(out, "versions")
+    known = lambda: read_or_empty(spark, lambda: spark.read.parquet(path), "source_id string, feed_id bigint, published_at timestamp")
+    stored(versions.join(known(), ["source_id", "feed_id"], "left_anti")).write.mode("append").parquet(path)
+    return feed_version_upsert(known().distinct())
+
+
 # --- layers and maps ----------------------------------------------------
 def route_layer_build(spark: SparkSession, tables, out: str) -> DataFrame:
     """Routes layer with merged geometry and length, stored and exported per feed."""
     fs = materialize_network(FeedSet(spark, tables))
     path = os.path.join(out, "tables", "routes_layer")
     write_feeds(routes_layer(fs), path, tables.routes)
-    write_route_documents(fs, out)
+    write_route_documents(fs, out, tables.routes)
     return read_feeds(spark, path).join(tables.routes.select("feed_id"), "feed_id", "left_semi").select(
         "feed_id", "route_id", "route_type", "route_short_name", "route_long_name", "length_m", "n_pieces",
         F.col("srid").cast("int").alias("srid"))
 
 
-def write_route_documents(fs: FeedSet, out: str) -> None:
+def write_route_documents(fs: FeedSet, out: str, feeds: DataFrame) -> None:
+    """Route maps of all ``feeds``; one without routes gets an empty document."""
     geo = maps.routes_geojson(distinct_routes(fs.tables.routes), fs.as_multilinestring)
-    maps.write_lines(maps.document_lines(geo, "route_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ","),
+    maps.write_lines(maps.document_lines(geo, "route_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ",", feeds),
                      os.path.join(out, "maps", "routes.geojson"))
     kml = maps.routes_kml(fs.spatial_routes, fs.as_multilinestring)
-    maps.write_lines(maps.document_lines(kml, "route_id", "placemark", maps.KML_HEAD, maps.KML_TAIL),
+    maps.write_lines(maps.document_lines(kml, "route_id", "placemark", maps.KML_HEAD, maps.KML_TAIL, feeds=feeds),
                      os.path.join(out, "maps", "routes.kml"))
 
 
-def write_stop_documents(fs: FeedSet, out: str) -> None:
+def write_stop_documents(fs: FeedSet, out: str, feeds: DataFrame) -> None:
+    """Stop maps of all ``feeds``; one without stops gets an empty document."""
     geo = maps.stops_geojson(fs.tables.stops)
-    maps.write_lines(maps.document_lines(geo, "stop_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ","),
+    maps.write_lines(maps.document_lines(geo, "stop_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ",", feeds),
                      os.path.join(out, "maps", "stops.geojson"))
     kml = maps.stops_kml(fs.tables.stops, fs.stop_points)
-    maps.write_lines(maps.document_lines(kml, "stop_id", "placemark", maps.KML_HEAD, maps.KML_TAIL),
+    maps.write_lines(maps.document_lines(kml, "stop_id", "placemark", maps.KML_HEAD, maps.KML_TAIL, feeds=feeds),
                      os.path.join(out, "maps", "stops.kml"))
 
 
@@ -152,7 +169,7 @@ def stops_layer_build(spark: SparkSession, tables, out: str) -> DataFrame:
     fs = FeedSet(spark, tables)
     path = os.path.join(out, "tables", "stops_layer")
     write_feeds(stops_layer(tables.stops), path, tables.stops)
-    write_stop_documents(fs, out)
+    write_stop_documents(fs, out, tables.stops)
     layer = read_feeds(spark, path).join(tables.stops.select("feed_id"), "feed_id", "left_semi")
     dead = unserved_stops(tables.stops, tables.stop_times, fs.stop_points).groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_unserved"))
@@ -167,8 +184,9 @@ def stops_layer_build(spark: SparkSession, tables, out: str) -> DataFrame:
 def map_exports(spark: SparkSession, tables, out: str) -> DataFrame:
     """Write stops and routes GeoJSON and KML per feed; count features read back."""
     fs = FeedSet(spark, tables).materialize("spatial_routes", "as_multilinestring")
-    write_stop_documents(fs, out)
-    write_route_documents(fs, out)
+    feeds = stored(fs.report_feeds.union(tables.stops.select("feed_id")).distinct())
+    write_stop_documents(fs, out, feeds)
+    write_route_documents(fs, out, feeds)
     m = os.path.join(out, "maps")
     stops = _document_items(spark, f"{m}/stops.geojson", '"type":"Feature"').withColumnRenamed("n", "n_stop_features")
     stop_pts = _document_items(spark, f"{m}/stops.geojson", '"type":"Point"').withColumnRenamed("n", "n_stop_points")
@@ -182,6 +200,29 @@ def map_exports(spark: SparkSession, tables, out: str) -> DataFrame:
                                       ("n_stop_features", "n_stop_points", "n_route_features", "n_route_lines")])
 
 
+def walking_transfers(spark: SparkSession, tables, out: str, limit_m: float = W.WALK_M) -> DataFrame:
+    """Store the transfers table of every feed with stops, and return the pairs in it with their distance."""
+    pairs = W.walking_transfers(stop_points(tables.stops), limit_m)
+    write_feeds(W.transfers_table(pairs), os.path.join(out, "tables", "transfers"), tables.stops)
+    return pairs
+
+
+def travel_time_map(spark: SparkSession, tables, running: DataFrame, out: str, start: DataFrame | None = None,
+                    depart_s: int = T.DEPARTURE_S) -> DataFrame:
+    """Earliest arrival at each stop reached from ``start``, one stop (feed_id, stop_id) for each feed, and a GeoJSON map of it.
+
+    ``running`` has the trips of the day. Without ``start`` riders set out from each
+    feed's stop with the most calls.
+    """
+    calls = stored(T.timed_calls(running, tables.stop_times))
+    start = (T.busiest_stops(calls) if start is None else start).withColumn("arrival_s", F.lit(depart_s))
+    points = stop_points(tables.stops)
+    arrivals = T.earliest_arrivals(calls, start, stored(W.both_ways(W.walking_transfers(points))), W.TRANSFER_SECONDS)
+    maps.write_lines(maps.document_lines(T.arrival_features(arrivals, points), "stop_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ","),
+                     os.path.join(out, "maps", "travel_times.geojson"))
+    return arrivals
+
+
 # --- reports ------------------------------------------------------------
 def write_reports(fs: FeedSet, out: str) -> None:
     """The five reports as tables, CSV and Markdown files, and the combined document.
@@ -255,8 +296,8 @@ def _run_group(spark: SparkSession, feeds: DataFrame, tables, out: str, group: D
     feed_ingest(spark, feeds, tables, out)
     fs = materialize_network(FeedSet(spark, tables))
     write_layers(fs, out, group)
-    write_stop_documents(fs, out)
-    write_route_documents(fs, out)
+    write_stop_documents(fs, out, group)
+    write_route_documents(fs, out, group)
     write_reports(fs, out)
 
 

@@ -297,8 +297,8 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_version_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators.versions import feed_version_upsert as f
-    return f(_versions(spark, root))
+    from transitlake.plans.jobs import upsert_versions as job
+    return job(spark, _versions(spark, root), _run_dir(spark, "feed_versions"))
 
 
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +312,17 @@ def route_version_diff(spark: SparkSession, root: str) -> DataFrame:
     return f(newest_pairs(_versions(spark, root)), _fs(spark, root).stop_spacing)
 
 
+def renamed_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Matched by the stops of counted routes; only each source's two newest feeds are read."""
+    from transitlake.operators.versions import newest_pairs, renamed_routes as f, route_version_diff as diff
+    from transitlake.plans.jobs import restrict
+    pairs = newest_pairs(_versions(spark, root)).checkpoint()
+    newest = pairs.select(F.explode(F.array("feed_id", "previous_feed_id")).alias("feed_id"))
+    fs = FeedSet(spark, restrict(_fs(spark, root).tables, newest))
+    counted = fs.stops_by_route.select("feed_id", "route_id", "stopsNumber", F.lit(None).cast("double").alias("Length"))
+    return f(diff(pairs, counted).checkpoint(), pairs, fs.route_distinct_stops)
+
+
 # --- outputs as rows ----------------------------------------------------
 def stops_geojson(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.sinks.maps import stops_geojson as f
@@ -382,6 +393,11 @@ def feed_tables_store(spark: SparkSession, root: str) -> DataFrame:
     return job(spark, _fs(spark, root).tables, _run_dir(spark, "feed_tables_store"))
 
 
+def spatial_database(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.database import spatial_database as job
+    return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "spatial_database"))
+
+
 def route_layer_build(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.plans.jobs import route_layer_build as job
     return job(spark, _fs(spark, root).tables, _run_dir(spark, "route_layer_build"))
@@ -453,3 +469,34 @@ def route_frequency(spark: SparkSession, root: str) -> DataFrame:
     fs = _fs(spark, root)
     t = fs.tables
     return f(t.trips, t.stop_times, service_days(t.calendar, t.calendar_dates), fs.routes_with_type)
+
+
+def _running(fs: FeedSet) -> DataFrame:
+    from transitlake.operators.service import running_trips, service_days
+    return running_trips(fs.tables.trips, service_days(fs.tables.calendar, fs.tables.calendar_dates))
+
+
+def vehicles_in_service(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.service import vehicles_in_service as f
+    fs = _fs(spark, root)
+    return f(_running(fs), fs.tables.stop_times, fs.routes_with_type)
+
+
+def travel_time_map(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest arrivals from each feed's busiest stop at eight o'clock, also written as a map."""
+    from transitlake.plans.jobs import travel_time_map as job
+    return job(spark, _fs(spark, root).tables, _running(_fs(spark, root)), _run_dir(spark, "travel_time_map"))
+
+
+# --- stops and lines in space -----------------------------------------------
+def stop_line_distance(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.nearest import served_stops, stop_line_distance as f
+    fs = _fs(spark, root)
+    served = served_stops(fs.tables.trips, fs.tables.stop_times, fs.spatial_routes, fs.stop_points)
+    return f(served, fs.route_segments)
+
+
+def walking_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of stops within 200 metres, also stored as each feed's transfers table."""
+    from transitlake.plans.jobs import walking_transfers as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "walking_transfers"))

@@ -38,15 +38,35 @@ def write_feeds(df: DataFrame, path: str, feeds: DataFrame) -> None:
     feeds.select("feed_id").distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}.feeds")
 
 
-def read_feeds(spark: SparkSession, path: str, schema: str = "feed_id bigint") -> DataFrame:
-    """The stored rows of all feeds; ``schema`` is for a table without any."""
-    rows = read_or_empty(spark, lambda: spark.read.option("basePath", path).parquet(path), f"{schema}, run bigint")
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    """(feed_id, run): the write that counts for each feed."""
     ledger = read_or_empty(spark, lambda: spark.read.parquet(f"{path}.feeds"), "feed_id bigint, run bigint")
-    current = ledger.groupBy("feed_id").agg(F.max("run").alias("run"))
+    return ledger.groupBy("feed_id").agg(F.max("run").alias("run"))
+
+
+def read_feeds(spark: SparkSession, path: str, schema: str = "feed_id bigint") -> DataFrame:
+    """The stored rows of all feeds; ``schema`` is for a table without any.
+
+    The ledger is read first, and then only the writes that still count for some feed.
+    """
+    current = _current(spark, path)
+    runs = [f"{path}/run={row.run}" for row in current.select("run").distinct().collect()]
+    none = spark.createDataFrame([], f"{schema}, run bigint")
+    rows = read_or_empty(spark, lambda: spark.read.option("basePath", path).parquet(*runs), f"{schema}, run bigint") if runs else none
     rows = rows.withColumn("feed_id", F.col("feed_id").cast("bigint")).withColumn("run", F.col("run").cast("bigint"))
     return rows.join(current, ["feed_id", "run"], "left_semi").drop("run")
 
 
+def create_view(spark: SparkSession, name: str, path: str, columns: list[tuple[str, str]]) -> None:
+    """A view in Spark's catalog that always shows what :func:`read_feeds` would; ``columns`` are for a table without rows."""
+    if read_or_empty(spark, lambda: spark.read.parquet(path), "nothing int").columns == ["nothing"]:
+        query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{c}`' for c, kind in columns)} WHERE false"
+    else:
+        query = (f"SELECT * EXCEPT (run) FROM parquet.`{path}` WHERE (CAST(feed_id AS BIGINT), CAST(run AS BIGINT)) IN "
+                 f"(SELECT feed_id, MAX(run) FROM parquet.`{path}.feeds` GROUP BY feed_id)")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text documents under ``path``, with the keys in their folder names."""
     lines = read_or_empty(spark, lambda: spark.read.text(path), "value string, feed_id bigint, report string")

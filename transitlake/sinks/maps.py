@@ -105,9 +105,12 @@ KML_TAIL = "</Document></kml>"
 
 
 def document_lines(items: DataFrame, key: str, text: str, head: str, tail: str,
-                   separator: str = "") -> DataFrame:
+                   separator: str = "", feeds: DataFrame | None = None) -> DataFrame:
     """Lines (feed_id, line_no, line) of one document per feed.
 
+    Each of ``feeds`` gets a document, an empty one if it has no items, so that nothing of
+    an earlier run stays. Without ``feeds`` those with items do.
+
     Item lines are numbered in ``key`` order; every item but the first is
     preceded by ``separator`` (the comma between GeoJSON features).
     """
@@ -116,7 +119,7 @@ def document_lines(items: DataFrame, key: str, text: str, head: str, tail: str,
     body = body.select("feed_id", "line_no",
                        F.when(F.col("line_no") > 1, F.concat(F.lit(separator), "_t"))
                        .otherwise(F.col("_t")).alias("line"))
-    feeds = items.select("feed_id").distinct()
+    feeds = (items if feeds is None else feeds).select("feed_id").distinct()
     heads = feeds.select("feed_id", F.lit(0).cast("int").alias("line_no"), F.lit(head).alias("line"))
     tails = feeds.select("feed_id", F.lit(2 ** 31 - 1).alias("line_no"), F.lit(tail).alias("line"))
     return heads.unionByName(body.withColumn("line_no", F.col("line_no").cast("int"))).unionByName(tails)
