@@ -21,6 +21,8 @@ from transitlake.operators.audit import unserved_stops
 from transitlake.operators.layers import stop_points, stops_layer
 from transitlake.operators.reports import REPORTS
 from transitlake.operators.routes import distinct_routes
+from transitlake.operators.simplify import TOLERANCE
+from transitlake.operators.simplify import simplified_routes as thinned
 from transitlake.operators.versions import feed_version_upsert
 from transitlake.plans.feedset import FeedSet
 from transitlake.plans.store import read_documents, read_feeds, read_or_empty, write_feeds
@@ -200,6 +202,16 @@ def map_exports(spark: SparkSession, tables, out: str) -> DataFrame:
                                       ("n_stop_features", "n_stop_points", "n_route_features", "n_route_lines")])
 
 
+def simplified_routes(spark: SparkSession, tables, out: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Thin out the routes' merged lines, write them as one GeoJSON map per feed and return their segments."""
+    fs = FeedSet(spark, tables).materialize("spatial_routes")
+    segments = stored(thinned(fs.route_line_union, tolerance))
+    features = maps.routes_geojson(distinct_routes(tables.routes), N.as_multilinestring(fs.spatial_routes, segments))
+    maps.write_lines(maps.document_lines(features, "route_id", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ",", fs.report_feeds),
+                     os.path.join(out, "maps", "simplified_routes.geojson"))
+    return segments
+
+
 def walking_transfers(spark: SparkSession, tables, out: str, limit_m: float = W.WALK_M) -> DataFrame:
     """Store the transfers table of every feed with stops, and return the pairs in it with their distance."""
     pairs = W.walking_transfers(stop_points(tables.stops), limit_m)

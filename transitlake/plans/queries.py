@@ -482,6 +482,12 @@ def vehicles_in_service(spark: SparkSession, root: str) -> DataFrame:
     return f(_running(fs), fs.tables.stop_times, fs.routes_with_type)
 
 
+def completed_stop_times(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators.positions import completed_stop_times as f
+    fs = _fs(spark, root)
+    return f(fs.tables.trips, fs.tables.stop_times, fs.stop_points, fs.shape_lines)
+
+
 def travel_time_map(spark: SparkSession, root: str) -> DataFrame:
     """Earliest arrivals from each feed's busiest stop at eight o'clock, also written as a map."""
     from transitlake.plans.jobs import travel_time_map as job
@@ -496,6 +502,12 @@ def stop_line_distance(spark: SparkSession, root: str) -> DataFrame:
     return f(served, fs.route_segments)
 
 
+def simplified_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Thinned route lines, also written as one map per feed."""
+    from transitlake.plans.jobs import simplified_routes as job
+    return job(spark, _fs(spark, root).tables, _run_dir(spark, "simplified_routes"))
+
+
 def walking_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stops within 200 metres, also stored as each feed's transfers table."""
     from transitlake.plans.jobs import walking_transfers as job
