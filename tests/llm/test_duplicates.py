@@ -58,6 +58,28 @@ def test_near_documents_match_brute_force(spark, documents, monkeypatch, rows):
     assert sorted((r.doc_id, r.n_links, r.component_id) for r in got) == _classes(ids, links)
 
 
+def test_a_long_chain_is_verified_branch_by_branch(spark, documents, monkeypatch):
+    rnd = random.Random(4)
+    words = [f"w{rnd.randrange(9999)}" for _ in range(1000)]
+    texts = [" ".join(words[3 * k: 3 * k + 64]) for k in range(300)]  # each is like the next two
+    sets = [_grams(t) for t in texts]
+    links = [{i, j} for i in range(300) for j in range(max(0, i - 9), i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    docs = documents(list(enumerate(texts)))
+    got = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r.doc_id, r.n_links, r.component_id) for r in got) == [(i, sum(i in p for p in links), 0) for i in range(300)]
+    monkeypatch.setattr(near_duplicates, "CHAIN", 10**9)  # verified as a whole, with the same result
+    assert sorted(near_duplicates.near_duplicate_classes(docs).collect()) == sorted(got)
+
+
+def test_prefixes_are_as_short_as_the_links_ask_for():
+    length = near_duplicates.prefix_length
+    close = length(np.array([0.99]), np.array([1e9]))
+    assert close == near_duplicates.DEPTH > length(np.array([0.8]), np.array([1e9])) >= length(np.zeros(0), np.zeros(0)) > 3
+    for similarity in (0.8, 0.9):
+        found = near_duplicates.found_share(similarity, length(np.array([similarity]), np.array([1e9])))
+        assert found >= near_duplicates.RECALL
+
+
 @pytest.mark.parametrize("crowd", [5000, 0])
 def test_repeated_passages_match_brute_force(spark, documents, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)  # 0: every core counts its single windows

@@ -1,10 +1,16 @@
 """Documents with nearly the same word sequences: an n-gram Jaccard join.
 
-Candidates come from a forest of MinHash prefix tries. Each tree sorts the documents by
-a signature of its own; documents that share a prefix of it are in one branch. The
-longer the prefix, the fewer false candidates and the lower the recall, so the prefix is
-shortened until pairs at the threshold are found with the target recall. Branches link
-candidates into groups, and inside each group all pairs are verified on their exact sets.
+Candidates come from a forest of MinHash prefix tries. In each tree a document has a
+signature of ``DEPTH`` labels of one byte, packed into one number, so the order of the
+numbers is that of the trie, and documents that share the first labels are in one branch.
+The longer the prefix, the fewer false candidates and the lower the recall. How similar
+neighbours of the first tree are, by all their labels, tells how far prefixes must be
+shortened until the forest finds the target share of the links in this collection.
+
+Branches connect candidates into groups. A compact group is verified as a whole. A group
+that is a long chain of documents, each like the next one only, is verified branch by
+branch, so its cost grows with its length and not with the square of it. Every pair is
+verified once, on the exact sets.
 
 Words are compared without case and ASCII punctuation. Documents of fewer words than an
 n-gram count as one n-gram; documents without words are like no other.
@@ -28,17 +34,32 @@ WORDS = 5
 THRESHOLD = 0.8
 TREES = 32
 DEPTH = 8
-RECALL = 0.9999
+RECALL = 0.99999
 #: Most n-grams and documents of a block; a larger group is verified in several tiles.
 BLOCK_GRAMS = 1 << 20
 BLOCK_ROWS = 2048
+#: Documents up to which a group is always verified as a whole.
+CHAIN = 64
+#: Odd numbers and offsets that make the hash functions of all labels.
 _ODD = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, TREES, DEPTH) | np.uint32(1)
 
 
-def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """The longest prefix with which some tree joins pairs at the threshold often enough."""
+def found_share(similarity: np.ndarray, length: int) -> np.ndarray:
+    """Share of the pairs of a similarity that share a prefix of ``length`` labels in some tree."""
+    return 1 - (1 - similarity ** length) ** TREES
+
+
+def prefix_length(similarity: np.ndarray, times: np.ndarray, threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """The longest prefix with which the forest finds ``recall`` of the links.
+
+    The links are known by their similarity, seen so many times in one tree at full
+    depth. Similar pairs are seen there more often than others, which is made up for.
+    One link at the threshold is added, so that few links never make the search careless.
+    """
+    similarity, times = np.append(np.maximum(similarity, threshold), threshold), np.append(times, 1)
+    weight = times / similarity ** DEPTH
     length = DEPTH
-    while length > 1 and 1 - (1 - threshold ** length) ** TREES < recall:
+    while length > 1 and (weight * found_share(similarity, length)).sum() < recall * weight.sum():
         length -= 1
     return length
 
@@ -59,8 +80,8 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def _sketch(texts: pa.Array, length: int) -> list[dict]:
-    """For each text a code of its whole set, the set's size and a code of each tree's prefix."""
+def _sketch(texts: pa.Array) -> list[dict]:
+    """For each text a code of its whole set, the set's size and its signature in each tree."""
     code, bound = shingles(texts)
     full = np.flatnonzero(np.diff(bound))
     if not len(full):
@@ -68,12 +89,12 @@ def _sketch(texts: pa.Array, length: int) -> list[dict]:
     whole = np.add.reduceat(mix(code), bound[full])
     low, branch = (code >> np.uint64(32)).astype(np.uint32), np.zeros((len(full), TREES), np.uint64)
     for tree in range(TREES):
-        for k in range(length):
+        for k in range(DEPTH):
             least = np.minimum.reduceat(low * _ODD[0, tree, k] + _ODD[1, tree, k], bound[full])
-            branch[:, tree] = mix(branch[:, tree] + least + np.uint64(tree << 32))
+            branch[:, tree] = branch[:, tree] << np.uint64(8) | mix(least.astype(np.uint64)) >> np.uint64(56)
     out: list[dict] = [{}] * len(texts)
-    for k, node, size, prefixes in zip(full, whole.view(np.int64), np.diff(bound)[full], branch.view(np.int64), strict=True):
-        out[k] = {"node": node, "size": size, "branches": prefixes}
+    for k, node, size, labels in zip(full, whole.view(np.int64), np.diff(bound)[full], branch.view(np.int64), strict=True):
+        out[k] = {"node": node, "size": size, "labels": labels}
     return out
 
 
@@ -119,21 +140,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     or more; equal sets are compared once. Rows without doc_id or without words are
     alone. Of each class the row with the smallest id is kept.
     """
-    length = prefix_length(threshold)
-    kind = pa.struct([("node", pa.int64()), ("size", pa.int64()), ("branches", pa.list_(pa.int64()))])
+    kind = pa.struct([("node", pa.int64()), ("size", pa.int64()), ("labels", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<node:bigint,size:bigint,branches:array<bigint>>")
+    @F.arrow_udf("struct<node:bigint,size:bigint,labels:array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array([row for piece in pieces(texts) for row in _sketch(piece, length)], kind)
+        return pa.array([row for piece in pieces(texts) for row in _sketch(piece)], kind)
 
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     rows = docs.select("id", F.xxhash64("text").alias("text_key"), sketch("text").alias("s")).select("id", "text_key", "s.*")
     rows = stored(rows.withColumn("node", F.when(F.col("id").isNotNull(), F.col("node"))))
     sets = (rows.where("node IS NOT NULL").groupBy("node")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "size", "branches")).alias("one"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "size", "labels")).alias("one"))
             .select("node", "copies", "one.*"))
-    groups = _candidate_groups(sets.select("node", F.explode("branches").alias("branch")))
-    chosen = _blocks(sets.drop("branches").join(groups, "node"), threshold)
+    groups = _candidate_groups(sets, _measured_length(sets, threshold))
+    chosen = _blocks(sets.join(groups, "node"), threshold)
     texts = docs.withColumn("text_key", F.xxhash64("text"))
     tiled = texts.join(chosen, ["id", "text_key"]).dropDuplicates(["group", "low", "high", "node"])
 
@@ -141,19 +161,66 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         for tile in _tiles(batches):
             node, copies, block = (tile[c].to_numpy() for c in ("node", "copies", "block"))
             if tile["low"][0] == tile["high"][0] or (block != block[0]).any():
-                yield tile_links(node, copies, block, _overlaps(*shingles(tile["text"].combine_chunks()), threshold))
+                similar = _overlaps(*shingles(tile["text"].combine_chunks()), threshold)
+                tree = tile["tree"][0].as_py()
+                yield tile_links(node, copies, block, similar if tree is None else _first_met(similar, tile["prefixes"].combine_chunks(), tree))
 
     key = ["group", "low", "high"]
-    tiles = (tiled.select(*key, "block", "node", "copies", "text").repartition(*key).sortWithinPartitions(*key)
+    tiles = (tiled.select(*key, "block", "node", "copies", "tree", "prefixes", "text").repartition(*key).sortWithinPartitions(*key)
              .mapInArrow(verify, TILE_RESULT))
     return classes(rows.select("id", "node"), tiles).withColumnRenamed("id", "doc_id")
 
 
-def _candidate_groups(branches: DataFrame) -> DataFrame:
-    """(node, group) of all nodes that branches of the tries connect with another."""
-    centres = branches.groupBy("branch").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v < last")
+def _measured_length(sets: DataFrame, threshold: float) -> int:
+    """The prefix length that the similarities of neighbours in the first tree ask for."""
+    first = sets.select("node", "labels", F.col("labels")[0].alias("path"))
+    centres = first.groupBy("path").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    pairs = first.join(centres, "path").where("node <> centre").select("labels", "centre")
+    other = sets.select(F.col("node").alias("centre"), F.col("labels").alias("others"))
+    equal = lambda a, b: sum((F.shiftright(a.bitwiseXOR(b), 8 * k).bitwiseAND(F.lit(255)) == 0).cast("int") for k in range(DEPTH))
+    same = F.aggregate(F.zip_with("labels", "others", equal), F.lit(0), lambda x, y: x + y)
+    seen = pairs.join(other, "centre").groupBy(same.alias("same")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    # Labels of one byte are equal by chance once in 256 times.
+    similarity = (seen["same"].to_numpy(float) / (TREES * DEPTH) - 1 / 256) / (1 - 1 / 256)
+    links = similarity >= threshold
+    return prefix_length(similarity[links], seen["n"].to_numpy(float)[links], threshold)
+
+
+def _candidate_groups(sets: DataFrame, length: int) -> DataFrame:
+    """(node, group, tree, prefixes): the groups in which each node is verified.
+
+    All nodes that branches connect are one group, without a tree, unless its branches
+    have fewer pairs altogether; then each branch is a group, and ``prefixes`` tell in
+    which tree two nodes meet first.
+    """
+    prefixes = F.transform("labels", lambda x, tree: F.xxhash64(F.shiftright(x, 8 * (DEPTH - length)), tree))
+    known = sets.select("node", prefixes.alias("prefixes"))
+    branches = known.select("node", F.posexplode("prefixes").alias("tree", "branch"))
+    centres = branches.groupBy("branch").agg(F.min("node").alias("v"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("v < last")
     edges = branches.join(centres, "branch").where("node <> v").select(F.col("node").alias("u"), "v").distinct()
-    return star_labels(edges).withColumnRenamed("label", "group")
+    whole = stored(star_labels(edges).withColumnRenamed("label", "group"))
+    by_branch = centres.join(whole, F.col("v") == F.col("node")).groupBy("group").agg(F.sum(F.col("n") * F.col("n").cast("double")).alias("pairs"))
+    chains = (whole.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CHAIN).join(by_branch, "group")
+              .where(F.col("pairs") < F.col("n") * F.col("n").cast("double")).select("group"))
+    chains = stored(chains)
+    compact = whole.join(chains, "group", "left_anti").select("node", "group", F.lit(None).cast("int").alias("tree"), F.lit(None).cast("array<bigint>").alias("prefixes"))
+    linked = whole.join(chains, "group", "left_semi").select("node").join(known, "node")
+    split = (linked.select("node", "prefixes", F.posexplode("prefixes").alias("tree", "group")).join(centres.select(F.col("branch").alias("group")), "group")
+             .select("node", "group", "tree", "prefixes"))
+    return compact.unionByName(split)
+
+
+def _first_met(similar, prefixes: pa.ListArray, tree: int):
+    """``similar`` for the pairs that share no branch of an earlier tree: those are verified there."""
+    earlier = prefixes.flatten().to_numpy().reshape(len(prefixes), TREES)[:, :tree]
+
+    def new(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = similar(a, b)
+        row, column = np.nonzero(found)
+        found[row, column] = ~(earlier[a[row]] == earlier[b[column]]).any(axis=1)
+        return found
+
+    return new
 
 
 def _blocks(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -176,7 +243,7 @@ def _blocks(nodes: DataFrame, threshold: float) -> DataFrame:
     partners = F.when(F.col("small"), F.array(F.lit(0))).otherwise(
         F.concat(*[others(F.col("step") + d) for d in (-1, 0, 1)]))
     return (nodes.join(plans, "group").withColumn("block", own.cast("long")).withColumn("other", F.explode(partners))
-            .select("id", "text_key", "node", "copies", "group", "block",
+            .select("id", "text_key", "node", "copies", "group", "tree", "prefixes", "block",
                     F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
