@@ -149,9 +149,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     rows = docs.select("id", F.xxhash64("text").alias("text_key"), sketch("text").alias("s")).select("id", "text_key", "s.*")
     rows = stored(rows.withColumn("node", F.when(F.col("id").isNotNull(), F.col("node"))))
-    sets = (rows.where("node IS NOT NULL").groupBy("node")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "size", "labels")).alias("one"))
-            .select("node", "copies", "one.*"))
+    sets = stored(rows.where("node IS NOT NULL").groupBy("node")
+                  .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "size", "labels")).alias("one"))
+                  .select("node", "copies", "one.*"))
     groups = _candidate_groups(sets, _measured_length(sets, threshold))
     chosen = _blocks(sets.join(groups, "node"), threshold)
     texts = docs.withColumn("text_key", F.xxhash64("text"))
@@ -173,9 +173,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 def _measured_length(sets: DataFrame, threshold: float) -> int:
     """The prefix length that the similarities of neighbours in the first tree ask for."""
-    first = sets.select("node", "labels", F.col("labels")[0].alias("path"))
+    first = sets.select("node", F.col("labels")[0].alias("path"))
     centres = first.groupBy("path").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = first.join(centres, "path").where("node <> centre").select("labels", "centre")
+    pairs = first.join(centres, "path").where("node <> centre").select("node", "centre").join(sets.select("node", "labels"), "node")
     other = sets.select(F.col("node").alias("centre"), F.col("labels").alias("others"))
     equal = lambda a, b: sum((F.shiftright(a.bitwiseXOR(b), 8 * k).bitwiseAND(F.lit(255)) == 0).cast("int") for k in range(DEPTH))
     same = F.aggregate(F.zip_with("labels", "others", equal), F.lit(0), lambda x, y: x + y)
@@ -195,7 +195,7 @@ def _candidate_groups(sets: DataFrame, length: int) -> DataFrame:
     """
     prefixes = F.transform("labels", lambda x, tree: F.xxhash64(F.shiftright(x, 8 * (DEPTH - length)), tree))
     known = sets.select("node", prefixes.alias("prefixes"))
-    branches = known.select("node", F.posexplode("prefixes").alias("tree", "branch"))
+    branches = known.select("node", F.explode("prefixes").alias("branch"))
     centres = branches.groupBy("branch").agg(F.min("node").alias("v"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("v < last")
     edges = branches.join(centres, "branch").where("node <> v").select(F.col("node").alias("u"), "v").distinct()
     whole = stored(star_labels(edges).withColumnRenamed("label", "group"))
