@@ -30,8 +30,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
     found = near_duplicates.near_duplicate_classes(docs.select(key.alias("doc_id"), "text"))
-    gone = found.where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(gone, key == F.col("_key"), "left_anti").dropDuplicates(["doc_id", "text"])
+    gone = found.where("NOT kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    return rows.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("document.*")  # one shuffle for both
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
