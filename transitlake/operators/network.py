@@ -164,6 +164,11 @@ def line_union(all_seg: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFram
     The segments are read three times (the cells they cross, their own ends
     and their vertices), so a caller with a large input passes them stored.
     """
+    return cut_segments(all_seg, group_key).select(*group_key, *[F.col(f"piece_{c}").alias(c) for c in PIECE_COLS]).distinct()
+
+
+def cut_segments(all_seg: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFrame:
+    """Each segment with the pieces it is cut into: ``group_key``, its ends, and piece_lon1 to piece_lat2."""
     seg = _non_zero(all_seg)
     cells = _segment_cells(seg, group_key)
     verts = _vertex_cells(segment_vertices(all_seg, group_key), cells, group_key)
@@ -178,12 +183,11 @@ def line_union(all_seg: DataFrame, group_key: list[str] = ROUTE_KEY) -> DataFram
     # Collinear points in (lon, lat) order run along the segment from its
     # first end to its second, so consecutive points bound the pieces.
     w = Window.partitionBy(*group_key, *PIECE_COLS).orderBy("plon", "plat")
-    pieces = points.select(
-        *group_key,
-        F.col("plon").alias("lon1"), F.col("plat").alias("lat1"),
-        F.lead("plon").over(w).alias("lon2"), F.lead("plat").over(w).alias("lat2"),
-    ).where(F.col("lon2").isNotNull())
-    return pieces.distinct()
+    return points.select(
+        *group_key, *PIECE_COLS,
+        F.col("plon").alias("piece_lon1"), F.col("plat").alias("piece_lat1"),
+        F.lead("plon").over(w).alias("piece_lon2"), F.lead("plat").over(w).alias("piece_lat2"),
+    ).where(F.col("piece_lon2").isNotNull())
 
 
 def piece_lengths(pieces: DataFrame, group_key: list[str] = ROUTE_KEY, exact: bool = True) -> DataFrame:

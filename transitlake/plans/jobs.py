@@ -23,6 +23,7 @@ from transitlake.operators.reports import REPORTS
 from transitlake.operators.routes import distinct_routes
 from transitlake.operators.simplify import TOLERANCE
 from transitlake.operators.simplify import simplified_routes as thinned
+from transitlake.operators.track_load import load_features, track_load
 from transitlake.operators.versions import feed_version_upsert
 from transitlake.plans.feedset import FeedSet
 from transitlake.plans.store import read_documents, read_feeds, read_or_empty, write_feeds
@@ -212,6 +213,15 @@ def simplified_routes(spark: SparkSession, tables, out: str, tolerance: float =
     return segments
 
 
+def track_load_map(spark: SparkSession, tables, running: DataFrame, out: str) -> DataFrame:
+    """How many of the running trips pass over each piece of a feed's network, and a GeoJSON map of it."""
+    fs = FeedSet(spark, tables)
+    load = stored(track_load(running, fs.spatial_routes, fs.shape_segments))
+    maps.write_lines(maps.document_lines(load_features(load), "place", "feature", maps.GEOJSON_HEAD, maps.GEOJSON_TAIL, ",", fs.report_feeds),
+                     os.path.join(out, "maps", "track_load.geojson"))
+    return load
+
+
 def walking_transfers(spark: SparkSession, tables, out: str, limit_m: float = W.WALK_M) -> DataFrame:
     """Store the transfers table of every feed with stops, and return the pairs in it with their distance."""
     pairs = W.walking_transfers(stop_points(tables.stops), limit_m)

@@ -508,6 +508,13 @@ def simplified_routes(spark: SparkSession, root: str) -> DataFrame:
     return job(spark, _fs(spark, root).tables, _run_dir(spark, "simplified_routes"))
 
 
+def track_load_map(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles a day over each stretch of the network, also written as one map per feed."""
+    from transitlake.plans.jobs import track_load_map as job
+    fs = _fs(spark, root)
+    return job(spark, fs.tables, _running(fs), _run_dir(spark, "track_load_map"))
+
+
 def walking_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stops within 200 metres, also stored as each feed's transfers table."""
     from transitlake.plans.jobs import walking_transfers as job
