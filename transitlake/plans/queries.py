@@ -301,24 +301,30 @@ def feed_version_upsert(spark: SparkSession, root: str) -> DataFrame:
     return job(spark, _versions(spark, root), _run_dir(spark, "feed_versions"))
 
 
+def _newest(spark: SparkSession, root: str) -> tuple[DataFrame, FeedSet]:
+    """Each source's two newest feeds, and the tables of these feeds only."""
+    from transitlake.operators.versions import newest_pairs
+    from transitlake.plans.jobs import restrict
+    pairs = newest_pairs(_versions(spark, root)).checkpoint()
+    return pairs, FeedSet(spark, restrict(_fs(spark, root).tables, pairs.select(F.explode(F.array("feed_id", "previous_feed_id")).alias("feed_id"))))
+
+
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators.versions import newest_pairs, version_changes as f
-    fs = _fs(spark, root)
-    return f(newest_pairs(_versions(spark, root)), fs.routes_with_type, fs.network_km_by_type)
+    from transitlake.operators.versions import version_changes as f
+    pairs, fs = _newest(spark, root)
+    return f(pairs, fs.routes_with_type, fs.network_km_by_type)
 
 
 def route_version_diff(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators.versions import newest_pairs, route_version_diff as f
-    return f(newest_pairs(_versions(spark, root)), _fs(spark, root).stop_spacing)
+    from transitlake.operators.versions import route_version_diff as f
+    pairs, fs = _newest(spark, root)
+    return f(pairs, fs.stop_spacing)
 
 
 def renamed_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Matched by the stops of counted routes; only each source's two newest feeds are read."""
-    from transitlake.operators.versions import newest_pairs, renamed_routes as f, route_version_diff as diff
-    from transitlake.plans.jobs import restrict
-    pairs = newest_pairs(_versions(spark, root)).checkpoint()
-    newest = pairs.select(F.explode(F.array("feed_id", "previous_feed_id")).alias("feed_id"))
-    fs = FeedSet(spark, restrict(_fs(spark, root).tables, newest))
+    """Matched by the stops of counted routes."""
+    from transitlake.operators.versions import renamed_routes as f, route_version_diff as diff
+    pairs, fs = _newest(spark, root)
     counted = fs.stops_by_route.select("feed_id", "route_id", "stopsNumber", F.lit(None).cast("double").alias("Length"))
     return f(diff(pairs, counted).checkpoint(), pairs, fs.route_distinct_stops)
 
