@@ -71,6 +71,46 @@ def test_leaks_that_outnumber_whole_copies(spark, documents):
     assert [r.doc_id for r in decontaminate.remove_leaks(docs, benchmark).collect()] == [2000]
 
 
+def _alignment(item, words):
+    """Best local alignment score, cell by cell."""
+    best, above = 0, [0] * (len(words) + 1)
+    for a in item:
+        row = [0]
+        for k, b in enumerate(words):
+            row.append(max(0, above[k] + (2 if a == b else -1), above[k + 1] - 1, row[k] - 1))
+        best, above = max(best, *row), row
+    return best
+
+
+def test_leaks_agree_with_plain_alignment(spark, documents):
+    rnd = random.Random(9)
+    fresh = iter(range(10**6))
+    new = lambda k: [f"w{next(fresh)}" for _ in range(k)]
+    phrase = new(9)  # opens 60 items, so it is no seed
+    items = [(phrase if k < 60 else []) + new(rnd.randint(12, 30)) for k in range(80)]
+    texts = []
+    for k in range(120):
+        item = items[k % 80]
+        cut = item[rnd.randrange(len(item) // 2):][: rnd.randint(len(item) // 3, len(item))]
+        edited = [w for i, w in enumerate(cut) if i % 9 != 4] if k % 2 else [w if i % 8 != 5 else "other" for i, w in enumerate(cut)]
+        texts.append(new(rnd.randint(0, 20)) + edited + new(rnd.randint(0, 20)))
+    texts.append(new(5) + phrase + new(5))
+    found = decontaminate.find_leaks(documents([*enumerate(map(" ".join, texts))]),
+                                     spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")).collect()
+    plain = {(d, i): _alignment(item, words) / (2 * len(item)) for d, words in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.score for r in found} == {pair: score for pair, score in plain.items() if score >= 0.5}
+    assert 40 < len(found) < 120
+
+
+def test_items_made_of_shared_phrases_are_found(spark, documents):
+    # Invented items of one template: nearly all of each is shared, so a copy of one is a leak of all.
+    template = [f"t{k}" for k in range(20)]
+    items = [(k, " ".join([*template, f"name{k}"])) for k in range(50)]
+    docs = documents([(0, "x y " + items[7][1]), (1, " ".join(template[:6]))])
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, k) for k in range(50)}
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(8)
     rows = [(k, rnd.choice(["a", "b", "c", "c", "c", None]), rnd.choice([0, 3, 50, 50, 900, None])) for k in range(3000)]

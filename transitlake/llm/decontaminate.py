@@ -1,10 +1,14 @@
 """Benchmark items inside training documents, also edited or paraphrased ones.
 
-All runs of four words that a document shares with an item are seeds, however frequent
-they are: many copies of an item make its own runs frequent. A passage around a seed that
-has too few of the item's words to count as a leak is passed over. The others are aligned
-with the item, word by word, by the Smith-Waterman method. The alignment's score, as a
-share of a perfect copy's, says how much of the item the passage holds.
+Seeds are the runs of four words that a document shares with an item and that few other
+items have. How frequent a run is in the documents doesn't matter: many copies of an item
+make its own runs frequent. A phrase that many items share is no seed, unless such phrases
+make so much of an item that they alone may count as a leak of it. So every unchanged half
+of an item has a seed.
+
+A passage around a seed that has too few of the item's words to count as a leak is passed
+over. The others are aligned with the item, word by word, by the Smith-Waterman method. The
+alignment's score, as a share of a perfect copy's, says how much of the item the passage holds.
 
 Words are compared without case and ASCII punctuation.
 """
@@ -25,6 +29,8 @@ from transitlake.session import stored
 GRAM = 4
 #: Share of a perfect copy's score from which an item counts as leaked.
 LEAKED = 0.5
+#: A run of words is rare if at most so many different items have it.
+RARE = 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark words held in one task. A larger benchmark is read in several passes.
 PASS_WORDS = 2_000_000
@@ -39,7 +45,7 @@ class Items(NamedTuple):
     item_id: np.ndarray
     first: np.ndarray
     code: np.ndarray
-    #: Sorted runs of ``GRAM`` words, with the item and the place in it of each.
+    #: Sorted runs of ``GRAM`` words that are seeds, with the item and the place in it of each.
     gram: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -51,11 +57,24 @@ class Items(NamedTuple):
         return out
 
 
+def _seeds(first: np.ndarray, start: np.ndarray, item: np.ndarray, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which runs of words are seeds; items with the same number in ``text`` are equal and count once."""
+    kind, number = np.unique(gram, return_inverse=True)
+    pair = np.unique(np.column_stack([number, text[item]]), axis=0)
+    common = np.bincount(pair[:, 0], minlength=len(kind))[number] > RARE
+    edge = np.bincount(start[common], minlength=first[-1] + 1) - np.bincount(start[common] + GRAM, minlength=first[-1] + 1)
+    covered = np.concatenate([[0], np.cumsum(np.cumsum(edge)[:-1] > 0)])[first]
+    return ~common | (np.diff(covered) >= LEAKED * np.diff(first))[item]
+
+
 def _items(item_id: list, texts: list[str]) -> Items:
     words = read_words(pa.array(texts, pa.string()), fold=True)
     start, bound = gram_starts(words.first, GRAM)
     item = np.repeat(np.arange(len(texts)), np.diff(bound))
     gram = grams(words.code, GRAM)[start] if len(start) else np.zeros(0, np.uint64)
+    if len(start):
+        seed = _seeds(words.first, start, item, gram, np.unique(texts, return_inverse=True)[1])
+        start, item, gram = start[seed], item[seed], gram[seed]
     order = np.argsort(gram, kind="stable")
     return Items(np.array(item_id, np.int64), words.first, words.code, gram[order], item[order], (start - words.first[item])[order])
 
