@@ -23,6 +23,8 @@ THRESHOLD = 0.95
 BLOCK_VALUES = 4 << 20
 #: Blocks at least, to keep a cluster busy with few vectors.
 BLOCKS = 8
+#: Partitions that tiles are dealt out to at most.
+MOST_PARTITIONS = 50_000
 #: Products of so many codes stay below 2**24, where 32-bit floats count exactly.
 _EXACT_WIDTH = 1024
 
@@ -81,5 +83,8 @@ def embedding_classes(vectors: DataFrame, threshold: float = THRESHOLD) -> DataF
         if low == high or len(set(block.tolist())) == 2:
             yield tile_links(node, copies, block, close_pairs(x, threshold))
 
+    # Tiles are small in bytes but not in work: with a number given, Spark doesn't merge them into few tasks.
+    number_of_tiles = sizes.agg(F.coalesce(F.sum(F.expr("blocks * (blocks + 1L) div 2")), F.lit(1)).alias("n")).first().n
+    tiled = tiled.repartition(min(number_of_tiles, MOST_PARTITIONS), "width", "low", "high")
     tiles = tiled.groupBy("width", "low", "high").applyInArrow(compare, TILE_RESULT)
     return classes(rows.select("id", "node"), tiles).withColumnRenamed("id", "vec_id")

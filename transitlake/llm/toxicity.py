@@ -26,6 +26,8 @@ from transitlake.llm.words import buffers, code_points, mix, pieces, read_words
 BITS = 20
 #: Labelled documents of each class that are read to fit the model.
 FIT_ROWS = 3_000
+#: Longer documents are scored, but not learned from, so that the sample has a few hundred MB at most.
+FIT_CHARS = 100_000
 #: Words in a chain. Longer texts are several chains, which are all read.
 CHAIN = 128
 #: Stems of so many bytes are features, if the word is longer.
@@ -116,7 +118,7 @@ def _mark_words(index: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.nda
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", epochs: int = 30, seed: int = 1) -> Field:
-    """Fit on up to ``FIT_ROWS`` labelled documents of each class.
+    """Fit on up to ``FIT_ROWS`` labelled documents of each class, of up to ``FIT_CHARS`` characters.
 
     The field learns from two thirds of them by gradient ascent on the likelihood of
     the word labels; the others set how a document's words make its score. The score
@@ -124,7 +126,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", epochs: int =
     labels of both classes every text scores one half or less.
     """
     docs = docs.where("text IS NOT NULL")
-    rows = sorted(map(tuple, labelled_sample(docs, labels, label, FIT_ROWS).collect()))
+    rows = sorted(map(tuple, labelled_sample(docs, labels, label, FIT_ROWS).where(F.length("text") <= FIT_CHARS).collect()))
     toxic = np.array([y for _, y in rows], int)
     train = np.arange(len(rows)) % 3 != 2
     weight, log_t = np.zeros(1 << BITS, np.float32), np.log(np.array([[0.98, 0.02], [0.9, 0.1]]))
