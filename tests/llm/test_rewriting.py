@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,7 +30,9 @@ def test_words_that_give_an_entity_away(documents):
     assert out[3].node == "y" and out[3].n_chars == len(out[3].text)
 
 
-def test_words_that_give_an_entity_away_are_found_everywhere(documents):
+@pytest.mark.parametrize("pass_words", [disclosure.PASS_WORDS, 1])
+def test_words_that_give_an_entity_away_are_found_everywhere(documents, monkeypatch, pass_words):
+    monkeypatch.setattr(disclosure, "PASS_WORDS", pass_words)
     rnd = random.Random(5)
     filler = lambda k: " ".join(rnd.choices(["the", "of", "and", "to", "in"], k=k))
     # A made-up person: the name is far from the address, and once in a document without it.

@@ -31,6 +31,8 @@ DISCLOSED = 0.9
 #: A word must share so many documents with the entity, in as many different surroundings of it: every word that only
 #: one document has would disclose an entity that only this document has, and copies of a passage say nothing new.
 SURROUNDINGS = 3
+#: Disclosing words that a task holds at once.
+PASS_WORDS = 4_000_000
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -130,10 +132,15 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], code[new]
 
 
-def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        owner, code = _terms(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner)), pa.array(code)], ["key", "term"])
+def _words_of_texts(leave_out: np.ndarray):
+    """A function for ``mapInArrow`` that gives each text's different words but those in ``leave_out``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            owner, code = _terms(batch.column("text"))
+            chosen = ~np.isin(code, leave_out)
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner[chosen])), pa.array(code[chosen])], ["key", "term"])
+
+    return read
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,34 +152,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(times)], ["term", "times"])
 
 
-def disclosing_words(docs: DataFrame) -> np.ndarray:
-    """Sorted codes of the words that disclose an entity of some document."""
+def disclosing_words(docs: DataFrame) -> DataFrame:
+    """(term): codes of the words that disclose an entity of some document."""
     texts = docs.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("key"))
     held = stored(texts.mapInArrow(_entities, "key long, entity long, around long"))
     often = stored(held.groupBy("entity").agg(F.countDistinct("key").alias("beside"), F.countDistinct("around").alias("places"))
                    .where(F.least("beside", "places") >= SURROUNDINGS).select("entity", "beside"))
-    if often.isEmpty():
-        return np.zeros(0, np.int64)
-    held = held.join(often, "entity").select("key", "entity", "around").distinct()
-    words = texts.join(held.select("key").distinct(), "key", "left_semi").select("text", "key").mapInArrow(_words_of_texts, "key long, term long").distinct()
-    pairs = (held.join(words, "key").groupBy("entity", "term")
-             .agg(F.countDistinct("key").alias("together"), F.countDistinct("around").alias("places"))
-             .where(F.least("together", "places") >= SURROUNDINGS))
+    most = often.agg(F.max("beside").alias("n")).first().n
+    if most is None:
+        return docs.sparkSession.createDataFrame([], "term long")
     copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
     number = copies.count()
     repeated = stored(copies.where("copies > 1"))
-    counts = (texts.join(repeated, "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
-              .mapInArrow(_count_words, "term long, times double").groupBy("term").agg(F.sum("times").alias("times")))
+    counts = stored(texts.join(repeated, "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+                    .mapInArrow(_count_words, "term long, times double").groupBy("term").agg(F.sum("times").alias("times"))
+                    .where(F.col("times") > SURROUNDINGS - 0.5))
     # The share is 1 - log(times / together) / log(number / beside); an entity of all documents has no information.
-    telling = (pairs.join(often, "entity").join(counts, "term").where(F.col("beside") < number)
-               .where(F.log(F.col("times") / F.col("together")) <= (1 - DISCLOSED) * F.log(F.lit(float(number)) / F.col("beside")) + 1e-9))
-    return np.sort(telling.select("term").distinct().toPandas()["term"].to_numpy(np.int64))
-
+    # As together is at most beside, words of more documents than this are too frequent to disclose the entity.
+    limit = lambda beside: beside * F.pow(F.lit(float(number)) / beside, F.lit(1 - DISCLOSED)) * (1 + 1e-6)
+    # Words of one document in a hundred are at most a hundred times as many as a document has.
+    frequent = counts.where((F.col("times") > limit(F.lit(most))) & (F.col("times") * 100 > number)).select("term").toPandas()["term"].to_numpy(np.int64)
+    held = held.join(often, "entity").select("key", "entity", "around", "beside").distinct()
+    words = (texts.join(held.select("key").distinct(), "key", "left_semi").select("text", "key")
+             .mapInArrow(_words_of_texts(frequent), "key long, term long").distinct()
+             .join(counts.where(F.col("times") <= limit(F.lit(most))), "term"))
+    pairs = (held.join(words, "key").where((F.col("times") <= limit(F.col("beside"))) & (F.col("beside") < number))
+             .groupBy("entity", "term", "beside", "times").agg(F.countDistinct("key").alias("together"), F.countDistinct("around").alias("places"))
+             .where(F.least("together", "places") >= SURROUNDINGS))
+    telling = pairs.where(F.log(F.col("times") / F.col("together")) <= (1 - DISCLOSED) * F.log(F.lit(float(number)) / F.col("beside")) + 1e-9)
+    return stored(telling.select("term").distinct())
 
-def _personal_data(docs: DataFrame) -> F.Column:
-    """Struct of base, the pattern matches, and revealing, the words that disclose one, for a document's text."""
-    telling = disclosing_words(docs)
 
+def _search(telling: np.ndarray):
+    """The pattern matches in a text, and the words of it that are in ``telling``."""
     def search(texts: pa.Array) -> pa.Array:
         base, revealing = [], []
         for piece in pieces(texts):
@@ -188,7 +200,24 @@ def _personal_data(docs: DataFrame) -> F.Column:
             base += [[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found]
         return pa.StructArray.from_arrays([pa.array(base, _PLACE), pa.array(revealing, _WORD)], ["base", "revealing"])
 
-    return F.arrow_udf(search, _FOUND)("text")
+    return F.arrow_udf(search, _FOUND)
+
+
+def _personal_data(docs: DataFrame) -> DataFrame:
+    """(_row, _found): each document, and a struct of base, its pattern matches, and revealing, the words that disclose one.
+
+    Disclosing words are looked for ``PASS_WORDS`` at a time, so a task never holds more of them.
+    """
+    telling = disclosing_words(docs)
+    parts = telling.count() // PASS_WORDS + 1
+    rows = docs.select(F.struct("*").alias("_row"))
+    for k in range(parts):
+        found = _search(telling.where(F.pmod("term", F.lit(parts)) == k).toPandas()["term"].to_numpy(np.int64))("_row.text")
+        if k:
+            rows = stored(rows)
+            found = F.struct("_found.base", F.array_sort(F.concat("_found.revealing", found["revealing"])).alias("revealing"))
+        rows = rows.select("_row", found.alias("_found"))
+    return rows
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -196,7 +225,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     base has the pattern matches, revealing the start and end of each word that discloses one.
     """
-    return docs.select("doc_id", _personal_data(docs).alias("found")).select("doc_id", "found.*")
+    return _personal_data(docs.select("doc_id", "text")).select("_row.doc_id", "_found.*")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -217,7 +246,7 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append(text if not parts else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    rows = (docs.select(F.struct("*").alias("_row"), _personal_data(docs).alias("_found"))
+    rows = (_personal_data(docs)
             .withColumn("_text", replace("_row.text", "_found.base", "_found.revealing")))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return rows.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
