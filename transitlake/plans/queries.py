@@ -404,6 +404,11 @@ def spatial_database(spark: SparkSession, root: str) -> DataFrame:
     return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "spatial_database"))
 
 
+def merged_feed(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.plans.merge import merged_feed as job
+    return job(spark, _feeds(spark, root), _fs(spark, root).tables, _run_dir(spark, "merged_feed"))
+
+
 def route_layer_build(spark: SparkSession, root: str) -> DataFrame:
     from transitlake.plans.jobs import route_layer_build as job
     return job(spark, _fs(spark, root).tables, _run_dir(spark, "route_layer_build"))
