@@ -109,3 +109,17 @@ def test_any_table_can_be_a_report(spark, tmp_path):
     assert text(1, "md") == ["odd.name|n |x  |y", ":-------|:-|:--|:----", "a b     |9 |0.5|false", "a b     |9 |0.5|false", "b\\|c    |10|   |true"]
     assert text(2, "csv") == ["odd.name,n,x,y", ",,,"]
     assert len(list((tmp_path / "custom" / "md").glob("report=mine/feed_id=*/part-*"))) == 2
+
+
+def test_many_small_documents_are_written_by_many_tasks(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    usual, tasks = spark.conf.get(setting), maps.DOCUMENT_TASKS * spark.sparkContext.defaultParallelism
+    items = spark.createDataFrame([(i, "s", "{}") for i in range(100)], "feed_id long, stop_id string, feature string")
+    try:
+        spark.conf.set(setting, tasks)
+        maps.write_lines(maps.document_lines(items, "stop_id", "feature", "[", "]"), str(tmp_path / "d"))
+    finally:
+        spark.conf.set(setting, usual)
+    files = list((tmp_path / "d").glob("feed_id=*/part-*"))
+    assert len(files) == 100 and {f.read_text() for f in files} == {"[\n{}\n]\n"}
+    assert len({f.name.split("-")[1] for f in files}) > tasks / 2
