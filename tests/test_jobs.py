@@ -83,3 +83,26 @@ def test_run_goes_on_with_the_feeds_that_a_stop_left(spark, tmp_path, monkeypatc
     assert before and all(os.stat(p).st_mtime_ns == t for p, t in before.items())
     by = {i: sorted((r.output, r.n_rows) for r in rows if r.feed_id == i) for i in (1, 2)}
     assert by[1] == by[2] and len(by[1]) == 8 and dict(by[1])["stops_layer"] == 6
+
+
+def test_run_reads_the_tables_once_for_all_groups(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    both = _both(_tables(spark, 1), _tables(spark, 2))
+    calendar = spark.createDataFrame([(1, "w"), (2, "w")], "feed_id long, service_id string")
+    tables = FrameTables(spark, {n: both.table(n) for n in FEED_TABLES} | {"calendar": calendar.mapInArrow(counted, calendar.schema)})
+    stored = {}
+
+    def loads(session, feeds, part, folder, ids):
+        stored[ids.first().feed_id] = {n: part.table(n).count() for n in FEED_TABLES}
+
+    monkeypatch.setattr(jobs, "_run_group", loads)
+    monkeypatch.setattr(jobs, "run_summary", lambda *_: None)
+    monkeypatch.setattr(F, "xxhash64", lambda c: F.col(c))  # one feed in each group
+    jobs.feed_run(spark, _manifest(spark, [1, 2]), tables, str(tmp_path), feeds_per_group=1)
+    assert read.value == 2 and stored[1] == stored[2] and stored[1]["stops"] == 6 and stored[1]["calendar"] == 1
