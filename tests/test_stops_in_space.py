@@ -2,11 +2,14 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 
 from tests.feeds import hand_feed
 from transitlake.operators import nearest, walking
+from transitlake.operators.layers import stop_points
+from transitlake.session import ensure_checkpoint_dir
 
 SEGMENT = "feed_id long, route_id string, lon1 double, lat1 double, lon2 double, lat2 double"
 SERVED = "feed_id long, route_id string, stop_id string, lon double, lat double"
@@ -82,3 +85,17 @@ def test_walks_equal_all_pairs(spark):
     assert {k for k, d in pairs.items() if d < 198} <= set(got) <= {k for k, d in pairs.items() if d < 202}
     assert all(d == pytest.approx(pairs[k], rel=0.007, abs=0.01) for k, d in got.items())
     assert sum(k[2] == "twin" and d == 0 for k, d in got.items()) == 2
+
+
+def test_walks_are_found_without_storing_pairs(spark):
+    """Neighbours grow much faster than stops where these lie close, so pairs aren't written to disk on the way."""
+    rows = [(1, f"s{k}", 2.0 + k / 1e4, 54.0) for k in range(5)]
+    stops = spark.createDataFrame([(f, s, None, None, str(x), str(y)) for f, s, x, y in rows], "feed_id bigint, stop_id string, stop_code string, stop_name string, stop_lon string, stop_lat string")
+    folder = Path(ensure_checkpoint_dir(spark))
+    before = set(folder.rglob("rdd-*"))
+    pairs = walking.both_ways(walking.walking_transfers(stop_points(stops)))
+    assert pairs.count() == 20 and {(r.from_stop_id, r.to_stop_id) for r in pairs.collect()} == {(a[1], b[1]) for a in rows for b in rows if a != b}
+    assert set(folder.rglob("rdd-*")) == before
+    # Each side of the join reads a stop's two coordinates once.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 4, plan
