@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.feeds import hand_feed
-from transitlake.plans import jobs
-from transitlake.plans.store import read_feeds, write_feeds
+from transitlake.plans import jobs, store
+from transitlake.plans.store import distinct_rows, read_feeds, write_feeds
 from transitlake.tables import FEED_TABLES, FrameTables
 
 
@@ -43,6 +43,18 @@ def test_writing_a_feed_again_replaces_only_that_feed(spark, tmp_path):
     assert dict(read_feeds(spark, path).dtypes)["feed_id"] == "bigint"
 
 
+def test_a_large_feed_is_stored_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 500)
+    rows = spark.createDataFrame([(1, str(k % 2000), None if k % 2 else "even") for k in range(4000)], "feed_id long, x string, y string")
+    dealt = distinct_rows(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 8 and max(sizes) < 1000
+    path = str(tmp_path / "t")
+    write_feeds(dealt, path, rows)
+    stored = read_feeds(spark, path)
+    assert stored.columns == ["feed_id", "x", "y"] and stored.exceptAll(rows.distinct()).isEmpty() and stored.count() == 2000
+
+
 def test_reports_of_an_earlier_feed_keep_their_files(spark, tmp_path):
     out = str(tmp_path)
     first = {(r.report): r for r in jobs.network_reports(spark, _tables(spark, 1), out).collect()}
