@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from transitlake.operators.components import component_labels, star_labels
+from transitlake.operators.components import component_labels, route_line_parts, star_labels
 from transitlake.plans import queries as Q
 
 
@@ -55,6 +55,22 @@ def test_route_line_parts_match_union_find(spark, data_dir):
         assert got[key].n_pieces == sum(1 for e in edges if e[0] == key)
 
 
+def test_parts_of_small_and_large_networks(spark, monkeypatch):
+    rnd = random.Random(3)
+    pieces = [("long", k, 0, k + 1, 0) for k in range(300)] + [("loops", 0, k, 1, k) for k in range(4)]
+    pieces += [("random", *(rnd.randrange(12) for _ in range(4))) for _ in range(70)]
+    names = "lon1 double, lat1 double, lon2 double, lat2 double"
+    df = spark.createDataFrame([(r, *map(float, p)) for r, *p in pieces], f"route_id string, {names}")
+    layer = spark.createDataFrame([("long", True), ("loops", True), ("random", True), ("dot", True), ("none", False)], "route_id string, has_line boolean")
+    edges = [(r, (a, b), (c, d)) for r, a, b, c, d in pieces]
+    parts = _union_find_parts(edges)
+    expect = {(r, parts[r], sum(e[0] == r for e in edges), len({p for e in edges if e[0] == r for p in e[1:]})) for r in parts} | {("dot", 0, 0, 0)}
+    found = lambda **more: set(map(tuple, route_line_parts(df, layer, ["route_id"], **more).collect()))
+    assert found(at_once=50) == expect
+    monkeypatch.setattr("transitlake.operators.components.star_labels", None)  # small networks take no rounds
+    assert found() == expect
+
+
 def test_leaf_with_two_centres_is_one_component(spark):
     edges = spark.createDataFrame([(4, 1), (4, 3), (5, 3), (5, 2)], "u long, v long")
     assert {r.label for r in star_labels(edges).collect()} == {1}

@@ -8,14 +8,27 @@ few joins and aggregations over the edge set, the number of rounds grows
 with the logarithm of the component size, and no component is ever gathered
 in one task. The edge set is checkpointed every round so the lineage stays
 short.
+
+Routes' networks are small, but there are many, and each round moves all their edges. So
+the parts of a network up to a fixed size are found where its pieces meet in one task, and
+only larger networks take the rounds.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.session import stored
+from transitlake.session import stored, tasks_for
+
+#: Pieces of a network up to which its parts are found in one task.
+PIECES_AT_ONCE = 50_000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
 
 def _both_ways(edges: DataFrame, g: list[str]) -> DataFrame:
@@ -90,19 +103,55 @@ def component_labels(edges: DataFrame, group_key: list[str]) -> DataFrame:
             .select(*[nodes[c] for c in g], nodes["node"], F.coalesce(labels["label"], nodes["_id"]).alias("label")))
 
 
+def _joined(u: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that edges (u, v) connect it with."""
+    label = np.arange(n)
+    while True:
+        a, b = label[u], label[v]
+        if (a == b).all():
+            return label
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
+
+
+def _parts_and_points(networks: pa.Array) -> pa.Array:
+    """The number of connected parts and of end points of each network, a list of pieces."""
+    pieces, of = networks.flatten(), np.repeat(np.arange(len(networks)), networks.value_lengths().to_numpy(zero_copy_only=False))
+    ends = lambda c: np.concatenate([pieces.field(f"{c}{k}").to_numpy(zero_copy_only=False) for k in (1, 2)])
+    network, lon, lat = np.concatenate([of, of]), ends("lon"), ends("lat")
+    order = np.lexsort((lat, lon, network))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[order][1:] != c[order][:-1] for c in (network, lon, lat)])
+    node = np.empty(len(order), np.int64)
+    node[order] = np.cumsum(new) - 1
+    points, label = network[order][new], _joined(*np.split(node, 2), int(new.sum()))
+    count = lambda found: pa.array(np.bincount(found, minlength=len(networks)))
+    return pa.StructArray.from_arrays([count(points[label == np.arange(len(label))]), count(points)], ["n_parts", "n_points"])
+
+
+def _parts_by_rounds(pieces: DataFrame, g: list[str]) -> DataFrame:
+    edges = pieces.select(*g, F.struct(F.col("lon1").alias("lon"), F.col("lat1").alias("lat")).alias("u"),
+                          F.struct(F.col("lon2").alias("lon"), F.col("lat2").alias("lat")).alias("v"))
+    return component_labels(edges, g).groupBy(*g).agg(F.count_distinct("label").alias("n_parts"), F.count(F.lit(1)).alias("n_points"))
+
+
 def route_line_parts(pieces: DataFrame, layer: DataFrame,
-                     group_key: list[str] = ("feed_id", "route_id")) -> DataFrame:
+                     group_key: list[str] = ("feed_id", "route_id"), at_once: int = PIECES_AT_ONCE) -> DataFrame:
     """Per mapped route with a line: connected groups of pieces, pieces and end points.
 
     A route whose lines have zero length has no piece and counts 0 of each.
     """
     g = list(group_key)
-    edges = pieces.select(*g, F.struct(F.col("lon1").alias("lon"), F.col("lat1").alias("lat")).alias("u"),
-                          F.struct(F.col("lon2").alias("lon"), F.col("lat2").alias("lat")).alias("v"))
-    labels = component_labels(edges, g)
-    parts = labels.groupBy(*g).agg(F.count_distinct("label").alias("n_parts"),
-                                   F.count(F.lit(1)).alias("n_points"))
-    n_pieces = pieces.groupBy(*g).agg(F.count(F.lit(1)).alias("n_pieces"))
+    pieces = stored(pieces)
+    n_pieces = stored(pieces.groupBy(*g).agg(F.count(F.lit(1)).alias("n_pieces")))
+    large = n_pieces.where(F.col("n_pieces") > at_once).select(*g)
+    parts = (pieces.join(large, g, "left_anti").repartition(tasks_for(pieces), *g)
+             .groupBy(*g).agg(F.collect_list(F.struct("lon1", "lat1", "lon2", "lat2")).alias("network"))
+             .select(*g, F.arrow_udf(_parts_and_points, "n_parts bigint, n_points bigint")("network").alias("found"))
+             .select(*g, "found.n_parts", "found.n_points"))
+    if not large.isEmpty():
+        parts = parts.unionByName(_parts_by_rounds(pieces.join(large, g, "left_semi"), g))
     routes = layer.where(F.col("has_line")).select(*g)
     return (routes.join(parts.join(n_pieces, g), g, "left")
             .select(*g, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_parts", "n_pieces", "n_points")]))
