@@ -84,3 +84,12 @@ def test_junctions_and_rings_stay(spark):
     found = {k: {tuple(r)[2:] for r in got.collect() if r.route_id == k} for k in ("cross", "ring")}
     assert found["cross"] == {(0, 0, 2, 0), (2, 0, 3, 0), (2, 0, 2, 2)}
     assert found["ring"] == {(0, 0, 0, 1), (0, 1, 1, 1), (1, 0, 1, 1), (0, 0, 1, 0)}
+
+
+def test_calls_are_dealt_out_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr("transitlake.session.ROWS_PER_TASK", 1)
+    fs = hand_feed(spark)
+    n = fs.tables.stop_times.count()
+    positions.completed_stop_times(fs.tables.trips, fs.tables.stop_times, fs.stop_points, fs.shape_lines).explain()
+    plan = capsys.readouterr().out
+    assert f", {n}), REPARTITION_BY_NUM" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "trip_id" in line.split("hashpartitioning")[-1]]
