@@ -44,6 +44,12 @@ def test_words_that_give_an_entity_away_are_found_everywhere(documents):
     assert out[20].count("[WORD]") == 1 and out[100] == dict(rows)[100] and out[400] == "Quixote [EMAIL]"
 
 
+def test_redacting_takes_one_python_step(documents):
+    # Each Python step of a task has a worker of its own, with its own memory.
+    plan = disclosure.redact(documents([(1, "call +12345678 now")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_leaks_of_edited_items(spark, documents):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choices("abcdefghij", k=4))

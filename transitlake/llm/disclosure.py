@@ -138,7 +138,7 @@ def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each word is; each of n copies counts as 1 / n."""
-    for batch in blocks(batches, limit=4 << 20):
+    for batch in blocks(batches):
         owner, code = _terms(batch.column("text"))
         term, at = np.unique(code, return_inverse=True)
         times = np.bincount(at, 1 / batch.column("copies").to_numpy()[owner], len(term))
@@ -169,26 +169,16 @@ def disclosing_words(docs: DataFrame) -> np.ndarray:
     return np.sort(telling.select("term").distinct().toPandas()["term"].to_numpy(np.int64))
 
 
-def _personal_data(docs: DataFrame) -> F.Column:
-    """Struct of base, the pattern matches, and revealing, the words that disclose one, for a document's text."""
-    telling = disclosing_words(docs)
-
-    def search(texts: pa.Array) -> pa.Array:
-        base, revealing = [], []
-        for piece in pieces(texts):
-            if not len(telling):
-                found = [find_entities(t or "") for t in piece.to_pylist()]
-                revealing += [[] for _ in found]
-            else:
-                scan = _scan(piece)
-                found = scan.entities
-                chosen = scan.free & np.isin(scan.words.code.view(np.int64), telling)
-                for a, b in zip(scan.words.first[:-1], scan.words.first[1:], strict=True):
-                    revealing.append([{"start": scan.start[k], "end": scan.end[k]} for k in a + np.flatnonzero(chosen[a:b])])
-            base += [[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found]
-        return pa.StructArray.from_arrays([pa.array(base, _PLACE), pa.array(revealing, _WORD)], ["base", "revealing"])
-
-    return F.arrow_udf(search, _FOUND)("text")
+def _search(texts: pa.Array, telling: np.ndarray) -> Iterator[tuple[list[tuple[int, int, int]], list[tuple[int, int]]]]:
+    """For each text its pattern matches, and start and end of the words in ``telling``, the sorted codes of those that disclose one."""
+    for piece in pieces(texts):
+        if not len(telling):
+            yield from ((find_entities(t or ""), []) for t in piece.to_pylist())
+            continue
+        scan = _scan(piece)
+        chosen = scan.free & np.isin(scan.words.code.view(np.int64), telling)
+        for found, a, b in zip(scan.entities, scan.words.first[:-1], scan.words.first[1:], strict=True):
+            yield found, [(int(scan.start[k]), int(scan.end[k])) for k in a + np.flatnonzero(chosen[a:b])]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -196,28 +186,39 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     base has the pattern matches, revealing the start and end of each word that discloses one.
     """
-    return docs.select("doc_id", _personal_data(docs).alias("found")).select("doc_id", "found.*")
+    telling = disclosing_words(docs)
+
+    @F.arrow_udf(_FOUND)
+    def places(texts: pa.Array) -> pa.Array:
+        base, revealing = [], []
+        for entities, words in _search(texts, telling):
+            base.append([{"kind": k, "start": a, "end": b} for k, a, b in entities])
+            revealing.append([{"start": a, "end": b} for a, b in words])
+        return pa.StructArray.from_arrays([pa.array(base, _PLACE), pa.array(revealing, _WORD)], ["base", "revealing"])
+
+    return docs.select("doc_id", places("text").alias("found")).select("doc_id", "found.*")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced by its kind in brackets; null text stays null.
 
-    The other columns stay, and n_chars follows the text where there is one.
+    The other columns stay, and n_chars follows the text where there is one. Texts are searched
+    and rewritten in one function: with two, each core would need two Python workers.
     """
+    telling = disclosing_words(docs)
+
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, base: pa.Array, revealing: pa.Array) -> pa.Array:
+    def replace(texts: pa.Array) -> pa.Array:
         out = []
-        for text, entities, words in zip(texts, base, revealing, strict=True):
+        for text, (entities, words) in zip(texts, _search(texts, telling), strict=True):
             text, at, parts = text.as_py(), 0, []
-            spans = [(s["start"], s["end"], KINDS[s["kind"]]) for s in entities.as_py() or ()] + [(s["start"], s["end"], "word") for s in words.as_py() or ()]
-            for start, end, kind in sorted(spans):
+            for start, end, kind in sorted([(a, b, KINDS[k]) for k, a, b in entities] + [(a, b, "word") for a, b in words]):
                 if start >= at:
                     parts += [text[at:start], f"[{kind.upper()}]"]
                 at = max(at, end)
             out.append(text if not parts else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    rows = (docs.select(F.struct("*").alias("_row"), _personal_data(docs).alias("_found"))
-            .withColumn("_text", replace("_row.text", "_found.base", "_found.revealing")))
+    rows = docs.select(F.struct("*").alias("_row"), replace("text").alias("_text"))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return rows.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
