@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.feeds import hand_feed
-from transitlake.operators import positions, simplify
+from transitlake import session
+from transitlake.operators import network, positions, simplify
 
 DEGREE = 111319.49  # metres along the equator
 
@@ -93,3 +94,10 @@ def test_calls_are_dealt_out_by_their_number(spark, monkeypatch, capsys):
     positions.completed_stop_times(fs.tables.trips, fs.tables.stop_times, fs.stop_points, fs.shape_lines).explain()
     plan = capsys.readouterr().out
     assert f", {n}), REPARTITION_BY_NUM" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "trip_id" in line.split("hashpartitioning")[-1]]
+
+
+def test_a_large_network_is_merged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    segments = spark.range(200).selectExpr("1L AS feed_id", "'r' AS route_id", "id / 100D AS lon1", "0D AS lat1", "(id + 1) / 100D AS lon2", "0D AS lat2")
+    pieces = network.line_union(segments)
+    assert pieces.rdd.getNumPartitions() == 20 and pieces.count() == 200
